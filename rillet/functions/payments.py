@@ -31,6 +31,18 @@ def json_value(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
 
 
+def with_parsed(df, expr: Column, name: str):
+    """``df`` with ``expr`` evaluated once per row into column ``name``.
+
+    Catalyst inlines a projected expression into every expression that
+    reads it, so a JSON document read by a dozen validity checks would be
+    parsed a dozen times.  A generator is a boundary the optimizer does not
+    inline across: exploding a one-element array yields the same rows with
+    the value computed once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def _field(j: Column, name: str) -> Column:
     return F.variant_get(j, f"$.{name}", "variant")
 

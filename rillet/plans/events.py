@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.payments import NUMBER_TYPE_PATTERN
+from rillet.functions.payments import NUMBER_TYPE_PATTERN, with_parsed
 from rillet.operators.udfs import map_groups
 from rillet.session import ship_library
 from rillet.sources.tables import read_table
@@ -45,7 +45,7 @@ def _string_field(j, name: str):
 
 def classify_app_events(spark: SparkSession, folder: str) -> DataFrame:
     """Kind of event, amount with a default, and landing lag class."""
-    e = distinct_events(spark, folder).select("*", _props_json().alias("_j"))
+    e = with_parsed(distinct_events(spark, folder), _props_json(), "_j")
     lag_micros = F.unix_micros("ingested_at") - F.unix_micros("event_ts")
     amount = _number_field(F.col("_j"), "amount")
     t = F.col("event_type")
@@ -65,7 +65,7 @@ def classify_app_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_event_props(spark: SparkSession, folder: str) -> DataFrame:
     """Events per (event_type, screen) with amount totals from JSON props."""
-    e = distinct_events(spark, folder).select("event_type", _props_json().alias("_j"))
+    e = with_parsed(distinct_events(spark, folder).select("event_type", "props"), _props_json(), "_j")
     amount = _number_field(F.col("_j"), "amount")
     return (
         e.select("event_type", _string_field(F.col("_j"), "screen").alias("screen"), amount.alias("amount"))

@@ -127,8 +127,8 @@ def diff_account_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Second export against the first export plus the changes before it."""
     exported = snapshot(spark, folder, 2)
-    taken = exported.agg(F.min("taken_at").alias("taken_at"))
-    changes = distinct_changes(spark, folder).join(F.broadcast(taken), F.col("committed_at") < F.col("taken_at"), "left_semi")
+    taken = exported.agg(F.min("taken_at")).first()[0]
+    changes = distinct_changes(spark, folder).where(F.col("committed_at") < F.lit(taken).cast("timestamp"))
     check_unique_change_keys(changes)
     expected = merge_changes(snapshot(spark, folder, 1), changes)
     e = expected.select("account_id", F.col("holder").alias("e_holder"), F.col("balance").alias("e_balance"),

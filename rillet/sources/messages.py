@@ -28,6 +28,7 @@ from rillet.functions.payments import (
     json_value,
     reject_reason,
     string_field,
+    with_parsed,
 )
 
 POSITION = ["topic", "partition", "offset"]
@@ -42,7 +43,7 @@ PAYMENT_FIELDS = [
 
 
 def _with_json(messages: DataFrame) -> DataFrame:
-    return messages.select("*", json_value(F.col("value")).alias("_j"))
+    return with_parsed(messages, json_value(F.col("value")), "_j")
 
 
 def _typed_fields(j) -> list:
