@@ -31,3 +31,29 @@ def merchant_key(text: str | None) -> str | None:
         return None
     folded = unicodedata.normalize("NFC", text).strip()
     return _INNER_SPACE.sub(" ", folded).casefold()
+
+
+def _per_code_point(text: Column, full_mapping, special: dict[str, str]) -> Column:
+    """Apply a case mapping one code point at a time, keeping a code point
+    whose full mapping would expand it into several (simple mapping).
+    ``special`` lists simple mappings that differ from that rule."""
+
+    def one(c: Column) -> Column:
+        out = F.when(F.char_length(full_mapping(c)) == 1, full_mapping(c)).otherwise(c)
+        for source, target in special.items():
+            out = F.when(c == source, F.lit(target)).otherwise(out)
+        return out
+
+    chars = F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+    return F.array_join(F.transform(chars, one), "")
+
+
+def simple_upper(text: Column) -> Column:
+    """Upper case by Unicode simple case mapping (``ß`` stays ``ß``)."""
+    return _per_code_point(text, F.upper, {})
+
+
+def simple_lower(text: Column) -> Column:
+    """Lower case by Unicode simple case mapping (``İ`` becomes ``i``)."""
+    # U+0130 LATIN CAPITAL LETTER I WITH DOT ABOVE lower-cases to plain i.
+    return _per_code_point(text, F.lower, {"\u0130": "i"})

@@ -1,25 +1,36 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""Reference SQL (DuckDB dialect) stating what queries return.
 
-Each query's SQL lives in a ``.sql`` file named after the query, beside
-the module that builds it; this module collects them.
+Each ``*_sql`` module beside a plan module holds one constant per query,
+named ``<QUERY>_SQL``; this module collects them by query name.  The SQL
+reads views named like the raw tables.
 """
 
 from __future__ import annotations
 
-import os
-
-_HERE = os.path.dirname(os.path.abspath(__file__))
-_FOLDERS = [_HERE, os.path.join(os.path.dirname(_HERE), "streaming")]
-
-
-def _load() -> dict[str, str]:
-    found = {}
-    for folder in _FOLDERS:
-        for name in sorted(os.listdir(folder)):
-            if name.endswith(".sql"):
-                with open(os.path.join(folder, name), encoding="utf-8") as f:
-                    found[name[: -len(".sql")]] = f.read()
+import importlib
+
+_MODULES = [
+    "rillet.plans.text_sql",
+    "rillet.plans.payments_sql",
+    "rillet.plans.events_sql",
+    "rillet.plans.lineage_sql",
+    "rillet.plans.ledger_sql",
+    "rillet.plans.lakehouse_sql",
+    "rillet.plans.tpch_sql",
+]
+
+
+def _collect() -> dict[str, str]:
+    found: dict[str, str] = {}
+    for name in _MODULES:
+        try:
+            module = importlib.import_module(name)
+        except ModuleNotFoundError:
+            continue
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and isinstance(value, str):
+                found[attr[: -len("_SQL")].lower()] = value
     return found
 
 
-ORACLE_SQL: dict[str, str] = _load()
+ORACLE_SQL: dict[str, str] = _collect()

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.names import name_key
+from rillet.functions.names import name_key, simple_lower, simple_upper
 from rillet.operators.joins import asof_join, bounded_broadcast
 from rillet.operators.ranking import exact_percentiles, rank_family
 from rillet.operators.running import moving_range_sum, neighbours
@@ -371,8 +371,8 @@ def normalize_merchant_names(spark: SparkSession, folder: str) -> DataFrame:
     return t.select(
         "raw",
         "trimmed",
-        F.upper("trimmed").alias("upper_name"),
-        F.lower("trimmed").alias("lower_name"),
+        simple_upper(F.col("trimmed")).alias("upper_name"),
+        simple_lower(F.col("trimmed")).alias("lower_name"),
         F.char_length("trimmed").cast("int").alias("n_chars"),
         F.lpad("trimmed", 40, ".").alias("padded"),
         F.substring_index("trimmed", " ", 1).alias("first_word"),
@@ -629,3 +629,18 @@ def python_udf_merchant_key(spark: SparkSession, folder: str) -> DataFrame:
         .distinct()
     )
     return raw.select("raw", merchant_key_udf(F.col("raw")).alias("merchant_key"))
+
+
+def merchants_per_category_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted merchant names per category, as a list and as joined text."""
+    return (
+        merchants(spark, folder)
+        .groupBy("category")
+        .agg(F.sort_array(F.collect_list("merchant_name")).alias("names"))
+        .select(
+            "category",
+            "names",
+            F.array_join("names", ", ").alias("names_text"),
+            F.size("names").cast("bigint").alias("merchants"),
+        )
+    )
