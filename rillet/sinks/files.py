@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 # Type of a change record for each change kind of a change log.
 CHANGE_TYPES = {"+I": "INSERT", "+U": "INSERT", "-U": "DELETE", "-D": "DELETE"}
 
+# Every value is quoted, the empty string as "".  NULL is written as this
+# control-character marker and read back as NULL, so NULL and "" stay apart
+# (a text equal to the marker itself would read back as NULL).
+CSV_NULL_MARKER = "\u0001\u0000"
+
 CSV_OPTIONS = {
     "header": "false",
     "quoteAll": "true",
@@ -19,7 +24,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
 
@@ -62,7 +66,7 @@ def read_change_records(spark: SparkSession, path: str, data_schema: str) -> Dat
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headerless CSV that keeps commas, quotes, white space and NULLs apart."""
-    df.write.options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_OPTIONS).option("nullValue", CSV_NULL_MARKER).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -70,6 +74,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("nullValue", CSV_NULL_MARKER)
         .option("mode", "FAILFAST")
         .csv(path)
     )
