@@ -81,13 +81,13 @@ def _time_literal(value) -> Column:
 
 
 def split_late(spark: SparkSession, folder: str, delay_seconds: int,
-               max_files_per_trigger: int | None = None) -> tuple[str, str]:
+               max_files_per_trigger: int | None = None, base: str | None = None) -> tuple[str, str]:
     """Stream app events, routing late rows and on-time rows to two sinks.
 
     Returns the (on-time, late) folders.  Every row is kept with its
     ``behind_seconds``; the running maximum survives restarts as state.
     """
-    base = scratch_path(spark, "late_split")
+    base = base or scratch_path(spark, "late_split")
     running = RunningMax(spark, f"{base}/max")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
@@ -129,21 +129,23 @@ EVENT_SCHEMA = (
 )
 
 
-def late_event_split(spark: SparkSession, folder: str) -> DataFrame:
+def late_event_split(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                     base: str | None = None) -> DataFrame:
     """Every app event with its late flag (delay one hour)."""
-    on_time, late = split_late(spark, folder, 3600)
+    on_time, late = split_late(spark, folder, 3600, max_files_per_trigger, base)
     rows = _read_parts(spark, on_time, EVENT_SCHEMA).unionByName(_read_parts(spark, late, EVENT_SCHEMA))
     return rows.select("event_id", "event_ts", "ingested_at", "late", "behind_seconds")
 
 
-def event_windows_watermark(spark: SparkSession, folder: str) -> DataFrame:
+def event_windows_watermark(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                            base: str | None = None) -> DataFrame:
     """Daily event counts per type with a zero-delay watermark; late rows
     (behind the greatest earlier event time) are dropped.
 
     Each micro-batch adds its on-time rows to the open day windows; the
     windows are state until the watermark passes their end, then final.
     """
-    base = scratch_path(spark, "event_windows")
+    base = base or scratch_path(spark, "event_windows")
     running = RunningMax(spark, f"{base}/max")
     counts = BatchStateTable(spark, f"{base}/open", "window_start TIMESTAMP, event_type STRING, events BIGINT")
 
@@ -169,12 +171,11 @@ def event_windows_watermark(spark: SparkSession, folder: str) -> DataFrame:
         m.unpersist()
         batch.unpersist()
 
-    events = read_table_stream(spark, folder, "app_events")
-    query = foreach_batch(events, batch_fn, f"{base}/checkpoint")
+    events = read_table_stream(spark, folder, "app_events", max_files_per_trigger)
+    foreach_batch(events, batch_fn, f"{base}/checkpoint")
     schema = "window_start TIMESTAMP, event_type STRING, events BIGINT"
     final = _read_parts(spark, f"{base}/final", schema)
-    last_id = query.lastProgress["batchId"] if query.lastProgress else 0
-    still_open = counts.before(last_id + 1)
+    still_open = counts.latest()
     return final.unionByName(still_open).select(
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"),

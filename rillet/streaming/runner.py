@@ -65,6 +65,10 @@ class BatchStateTable:
             return empty
         return versions.where(F.col("batch") == latest).drop("batch")
 
+    def latest(self) -> DataFrame:
+        """State after the newest batch written so far."""
+        return self.before(2**62)
+
     def write(self, batch_id: int, state: DataFrame) -> None:
         state.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
