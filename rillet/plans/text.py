@@ -130,17 +130,26 @@ def canal_json_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay_change_records(spark, f"{out}/records")
 
 
-def approx_top_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to 100 most frequent tokens from a frequent-items sketch.
-
-    Each task keeps a sketch of at most 10,000 tracked items; sketches
-    merge, so memory stays bounded whatever the input size.  The estimate
-    error is about 3.5/8192 of all tokens, within a tenth of a percent.
+def approx_top_tokens(spark: SparkSession, folder: str, max_words: int = 100,
+                      share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Frequent tokens and estimated counts from a frequent-items sketch.
+
+    Each task keeps a sketch of at most ``tracked`` items; sketches merge,
+    so memory stays bounded whatever the input size.  With 10,000 tracked
+    items an estimate is within about 0.04% of all tokens N of the exact
+    count.  Words whose estimate reaches ``share`` * N minus one tenth of a
+    percent are kept (at most ``max_words``): every word above the share
+    is among them and none lies far below it.
     """
     lines = read_table(spark, folder, "text_lines").select("line")
-    top = explode_tokens(lines).agg(F.expr("approx_top_k(word, 100, 10000)").alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("est_count")
+    top = explode_tokens(lines).agg(
+        F.expr(f"approx_top_k(word, {max_words}, {tracked})").alias("top"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return (
+        top.select(F.explode("top").alias("t"), "n")
+        .where(F.col("t.count") >= (share - 0.001) * F.col("n"))
+        .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("est_count"))
     )
 
 
