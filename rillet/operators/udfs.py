@@ -59,7 +59,7 @@ def fold_per_key(df: DataFrame, keys: list[str], fn: Callable[[tuple, tuple], tu
     def final(group: pd.DataFrame) -> pd.DataFrame:
         return _fold_frame(group, keys, values, fn)
 
-    return df.mapInPandas(partial, schema).groupBy(*keys).applyInPandas(final, schema)
+    return map_groups(df.mapInPandas(partial, schema), keys, [], final, schema)
 
 
 @pandas_udf(StringType())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rillet.functions.payments import NUMBER_TYPE_PATTERN, with_parsed
 from rillet.operators.udfs import map_groups
 from rillet.session import ship_library
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, spread
 
 HOUR_MICROS = 3_600_000_000
 FUNNEL_WINDOW_SECONDS = 600
@@ -26,7 +26,7 @@ MAX_TRANSITIONS = 100_000
 
 
 def distinct_events(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "app_events").dropDuplicates(["event_id"])
+    return spread(read_table(spark, folder, "app_events")).dropDuplicates(["event_id"])
 
 
 def _props_json():
@@ -255,68 +255,68 @@ def state_machine_violations_of(events: DataFrame, transitions: DataFrame,
     """Events that break the transition table, per user in (ts, id) order.
 
     The machine's state after a chunk of events depends only on its state
-    before it.  Pass 1 computes, per (user, time chunk), the end state for
-    every possible start state; pass 2 chains those small summaries per user
-    to find each chunk's true start state; pass 3 replays each chunk from
-    that state and emits violations.  A busy user is thus spread over many
-    tasks, and only one summary row per chunk is ordered per user.
+    before it, and there are few states.  One Python pass runs each
+    (user, time chunk) from every possible start state, keeping the end
+    state and the violations of each run; a native step then chains the
+    small per-chunk summaries of each user in chunk order to find every
+    chunk's true start state, and keeps the violations of that run.  A busy
+    user is thus spread over many tasks, and only one summary row per chunk
+    is ordered per user.
     """
-    ship_library(events.sparkSession)
     table = transition_table(transitions)
     states = sorted({"idle"} | {s for s, _ in table} | set(table.values()))
     chunk = F.floor(F.unix_seconds("event_ts") / F.lit(chunk_seconds)).alias("chunk")
     ev = events.select("user_id", "event_id", "event_ts", "event_type", chunk)
 
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["event_ts", "event_id"])
+    def run_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
         symbols = pdf["event_type"].tolist()
-        ends = [_run(table, s, symbols)[0] for s in states]
-        return pd.DataFrame(
-            {"user_id": [pdf["user_id"].iat[0]], "chunk": [pdf["chunk"].iat[0]],
-             "ends": [ends]}
-        )
-
-    summaries = map_groups(
-        ev, ["user_id", "chunk"], ["event_ts", "event_id"], summarize,
-        "user_id STRING, chunk BIGINT, ends ARRAY<STRING>",
-    )
-    index = {s: i for i, s in enumerate(states)}
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("chunk")
-        state = "idle"
-        starts = []
-        for ends in pdf["ends"]:
-            starts.append(state)
-            state = ends[index[state]]
-        return pd.DataFrame({"user_id": pdf["user_id"], "chunk": pdf["chunk"], "start": starts})
-
-    starts = map_groups(
-        summaries, ["user_id"], ["chunk"], chain, "user_id STRING, chunk BIGINT, start STRING"
-    )
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["event_ts", "event_id"])
-        symbols = pdf["event_type"].tolist()
-        start = pdf["start"].iat[0]
-        state = start
-        out = []
         ids = pdf["event_id"].tolist()
-        for i, sym in enumerate(symbols):
-            nxt = table.get((state, sym))
-            if nxt is None:
-                out.append((pdf["user_id"].iat[0], ids[i], state, sym))
-                state = "idle"
-            else:
-                state = nxt
-        return pd.DataFrame(out, columns=["user_id", "event_id", "state", "symbol"])
-
-    return map_groups(
-        ev.join(starts, ["user_id", "chunk"]),
+        out = []
+        for start in states:
+            state, broken = start, []
+            for i, sym in enumerate(symbols):
+                nxt = table.get((state, sym))
+                if nxt is None:
+                    broken.append({"event_id": ids[i], "state": state, "symbol": sym})
+                    state = "idle"
+                else:
+                    state = nxt
+            out.append((pdf["user_id"].iat[0], pdf["chunk"].iat[0], start, state, broken))
+        return pd.DataFrame(out, columns=["user_id", "chunk", "start", "end", "violations"])
+
+    runs = map_groups(
+        ev,
         ["user_id", "chunk"],
         ["event_ts", "event_id"],
-        replay,
-        "user_id STRING, event_id BIGINT, state STRING, symbol STRING",
+        run_chunk,
+        "user_id STRING, chunk BIGINT, start STRING, end STRING, "
+        "violations ARRAY<STRUCT<event_id: BIGINT, state: STRING, symbol: STRING>>",
+    ).persist()
+    per_chunk = runs.groupBy("user_id", "chunk").agg(
+        F.collect_list(F.struct("start", "end")).alias("ends")
+    )
+    chained = (
+        per_chunk.groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct("chunk", "ends"))).alias("chunks"))
+        .select(
+            "user_id",
+            F.aggregate(
+                "chunks",
+                F.struct(F.lit("idle").alias("state"),
+                         F.array().cast("array<struct<chunk:bigint,start:string>>").alias("starts")),
+                lambda acc, c: F.struct(
+                    F.element_at(F.filter(c["ends"], lambda e: e["start"] == acc["state"]), 1)["end"].alias("state"),
+                    F.concat(acc["starts"], F.array(F.struct(c["chunk"].alias("chunk"), acc["state"].alias("start")))).alias("starts"),
+                ),
+            )["starts"].alias("starts"),
+        )
+        .select("user_id", F.explode("starts").alias("s"))
+        .select("user_id", "s.chunk", "s.start")
+    )
+    return (
+        runs.join(chained, ["user_id", "chunk", "start"])
+        .select("user_id", F.explode("violations").alias("v"))
+        .select("user_id", "v.event_id", "v.state", "v.symbol")
     )
 
 

@@ -28,7 +28,7 @@ from rillet.sources.messages import (
     valid_positions,
 )
 from rillet.session import ship_library
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, spread
 
 MONEY = "decimal(20,2)"
 
@@ -39,7 +39,7 @@ AMOUNT_BANDS = [("small", 1, 10), ("medium", 10, 50), ("large", 50, 100), ("huge
 
 def payments(spark: SparkSession, folder: str) -> DataFrame:
     """P: valid payments once per transaction id."""
-    return payments_once(read_table(spark, folder, "payment_messages"))
+    return payments_once(spread(read_table(spark, folder, "payment_messages")))
 
 
 def merchants(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def match_merchants(p: DataFrame, merchant_list: DataFrame, how: str = "left") -
 
 def parse_payment_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic record as a typed row of its JSON payload."""
-    return parse_messages(read_table(spark, folder, "payment_messages"))
+    return parse_messages(spread(read_table(spark, folder, "payment_messages")))
 
 
 def payment_totals_by_merchant_currency(spark: SparkSession, folder: str) -> DataFrame:
@@ -493,7 +493,7 @@ def payment_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per record day: redeliveries, producer retries and invalid records."""
     from rillet.sources.messages import classify_messages
 
-    c = classify_messages(read_table(spark, folder, "payment_messages")).select(
+    c = classify_messages(spread(read_table(spark, folder, "payment_messages"))).select(
         F.to_date("record_timestamp").alias("day"),
         "topic",
         "partition",
@@ -623,7 +623,7 @@ def python_udf_merchant_key(spark: SparkSession, folder: str) -> DataFrame:
 
     ship_library(spark)
     raw = (
-        valid_positions(read_table(spark, folder, "payment_messages"))
+        valid_positions(spread(read_table(spark, folder, "payment_messages")))
         .where(F.col("merchant").isNotNull())
         .select(F.col("merchant").alias("raw"))
         .distinct()

@@ -25,7 +25,7 @@ from rillet.sinks.files import (
     write_csv,
     write_rolling_files,
 )
-from rillet.sources.tables import read_table, table_path
+from rillet.sources.tables import read_table, spread, table_path
 
 # Lines per block when numbering a word's occurrences; bounds the rows one
 # task orders for a single word.
@@ -40,7 +40,7 @@ def count_words(lines: DataFrame, column: str = "line") -> DataFrame:
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship batch word count; the result is written to a sink folder."""
-    lines = spark.read.schema("line STRING").parquet(table_path(folder, "text_lines"))
+    lines = spread(spark.read.schema("line STRING").parquet(table_path(folder, "text_lines")))
     out = scratch_path(spark, "word_count")
     count_words(lines).write.parquet(out)
     return spark.read.parquet(out)
@@ -48,7 +48,7 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """The three most frequent tokens of each file."""
-    lines = read_table(spark, folder, "text_lines").select("file_path", "line")
+    lines = spread(read_table(spark, folder, "text_lines").select("file_path", "line"))
     counts = (
         explode_tokens(lines, keep=["file_path"])
         .groupBy("file_path", "word")
@@ -100,7 +100,7 @@ def changes_from_counts(occ: DataFrame) -> DataFrame:
 def write_word_changes(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Writes the word-count change log under ``out``: the change table
     (``out/table``) and its JSON change records (``out/records``)."""
-    lines = read_table(spark, folder, "text_lines")
+    lines = spread(read_table(spark, folder, "text_lines"))
     changes = changes_from_counts(occurrences(lines))
     changes.write.parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
@@ -141,7 +141,7 @@ def approx_top_tokens(spark: SparkSession, folder: str, max_words: int = 100,
     percent are kept (at most ``max_words``): every word above the share
     is among them and none lies far below it.
     """
-    lines = read_table(spark, folder, "text_lines").select("line")
+    lines = spread(read_table(spark, folder, "text_lines").select("line"))
     top = explode_tokens(lines).agg(
         F.expr(f"approx_top_k(word, {max_words}, {tracked})").alias("top"),
         F.count(F.lit(1)).alias("n"),
@@ -159,7 +159,7 @@ def python_udtf_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     ship_library(spark)
     spark.udtf.register("split_tokens", SplitTokens)
-    lines = read_table(spark, folder, "text_lines")
+    lines = spread(read_table(spark, folder, "text_lines"))
     return spark.sql(
         "SELECT t.file_path, t.line_no, s.pos, s.word "
         "FROM {lines} t, LATERAL split_tokens(t.line) s",

@@ -110,3 +110,19 @@ def read_landing_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's parallelism when its scan is split
+    into fewer partitions than that.
+
+    A table stored as one large row group is read by a single task, and
+    every per-row step before the first shuffle (JSON parsing, tokenizing)
+    would run there alone.  A round-robin repartition hands those rows to
+    all cores.  Inputs already split into at least as many partitions as
+    there are cores, as any large table is, are returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
