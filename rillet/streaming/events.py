@@ -299,3 +299,47 @@ def load_app_events_table(spark: SparkSession, folder: str) -> DataFrame:
         "event_id", "user_id", "event_type", "event_ts", "ingested_at", "props", F.col("event_date").cast("date")
     )
 
+
+
+ACTIVITY_COLUMNS = "source STRING, user_id STRING, event_time TIMESTAMP, kind STRING, ref STRING"
+
+
+def concurrent_stream_writers(spark: SparkSession, folder: str) -> DataFrame:
+    """Two streaming jobs appending to one shared activity table at once.
+
+    App events and valid payments are loaded by two concurrently running
+    queries, each with its own checkpoint and writer name.  Each batch
+    replaces only its own ``(writer, batch_id)`` partitions, so the
+    writers never touch each other's files and either can restart alone;
+    readers see whole batches of both.
+    """
+    from rillet.streaming.payments import valid_records
+
+    base = scratch_path(spark, "shared_activity")
+    namespace = f"shared_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{base}/{namespace}.db'")
+    table = BatchPartitionedTable(spark, f"{namespace}.activity", f"{base}/activity", ACTIVITY_COLUMNS)
+    events = (
+        read_table_stream(spark, folder, "app_events")
+        .withWatermark("event_ts", REPEAT_DELAY)
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .select(F.lit("app").alias("source"), "user_id", F.col("event_ts").alias("event_time"),
+                F.col("event_type").alias("kind"), F.col("event_id").cast("string").alias("ref"))
+    )
+    pays = (
+        valid_records(read_table_stream(spark, folder, "payment_messages").withWatermark("timestamp", "1 day")
+                      .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+        .select(F.lit("payments").alias("source"), "user_id", F.col("transaction_time").alias("event_time"),
+                F.col("currency").alias("kind"), F.col("transaction_id").alias("ref"))
+    )
+    queries = [
+        events.writeStream.foreachBatch(lambda b, i: table.write(b, "app_events_loader", i))
+        .option("checkpointLocation", f"{base}/checkpoints/app").trigger(availableNow=True).start(),
+        pays.writeStream.foreachBatch(lambda b, i: table.write(b, "payments_loader", i))
+        .option("checkpointLocation", f"{base}/checkpoints/payments").trigger(availableNow=True).start(),
+    ]
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+    return table.read().select("source", "user_id", "event_time", "kind", "ref")

@@ -98,18 +98,31 @@ class BatchPartitionedTable:
     def write(self, df: DataFrame, writer: str, batch_id: int) -> None:
         """Replace the rows of ``(writer, batch_id)`` with ``df``.
 
-        The static partition values name exactly the partitions to
-        replace, whatever the session's partition overwrite mode.
+        The insert runs in dynamic partition overwrite mode with ``writer``
+        fixed and ``batch_id`` taken from the rows: only the partitions of
+        this batch are replaced, and each write stages its files in a
+        folder of its own, so concurrent writers never share temporary
+        files.
         """
         session = df.sparkSession
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = session.conf.get(key, None)
         data_cols = [c for c in self.spark.table(self.name).columns
                      if c not in ("writer", "batch_id") and c not in self.partition_by]
-        spec = ", ".join([f"writer = '{writer}'", f"batch_id = {int(batch_id)}"] + self.partition_by)
-        session.sql(
-            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) "
-            f"SELECT {', '.join(data_cols + self.partition_by)} FROM {{rows}}",
-            rows=df,
-        )
+        spec = ", ".join([f"writer = '{writer}'", "batch_id"] + self.partition_by)
+        rows = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        session.conf.set(key, "dynamic")
+        try:
+            session.sql(
+                f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) "
+                f"SELECT {', '.join(data_cols + ['batch_id'] + self.partition_by)} FROM {{rows}}",
+                rows=rows,
+            )
+        finally:
+            if previous is None:
+                session.conf.unset(key)
+            else:
+                session.conf.set(key, previous)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).drop("writer", "batch_id")

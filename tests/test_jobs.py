@@ -103,3 +103,26 @@ def test_event_time_round_trip_truncates(spark, small):
     for r in rows:
         assert r.ts_back == src[r.event_id].replace(microsecond=0)
         assert len(r.ts_text) == 19 and isinstance(r.ts_back, dt.datetime)
+
+
+def test_snapshot_reads_and_rollback(spark, small):
+    from rillet.plans.versions import table_time_travel
+
+    rows = table_time_travel(spark, small).collect()
+    exports = read_table(spark, small, "account_snapshots").dropDuplicates(["snapshot_id", "account_id"])
+    first = {(r.account_id, r.balance) for r in exports.where("snapshot_id = 1").collect()}
+    as_of = {(r.account_id, r.balance) for r in rows if r.read == "as_of_time"}
+    current = {(r.account_id, r.balance) for r in rows if r.read == "current"}
+    assert as_of == first and current == first
+    assert {r.snapshot_id for r in rows if r.read == "current"} == {3}
+
+
+def test_concurrent_writers_share_one_table(spark, small):
+    from rillet.streaming.events import concurrent_stream_writers
+    from rillet.plans.payments import payments as valid_payments
+
+    got = concurrent_stream_writers(spark, small)
+    counts = {r.source: r["count"] for r in got.groupBy("source").count().collect()}
+    events = read_table(spark, small, "app_events").dropDuplicates(["event_id"]).count()
+    positions = valid_payments(spark, small).count()
+    assert counts["app"] == events and counts["payments"] >= positions
