@@ -78,27 +78,45 @@ def event_time(text: Column) -> Column:
 
 
 
-def reject_reason(j: Column, value: Column) -> Column:
+def typed_payment(value: Column) -> Column:
+    """Every field of a message value extracted once, as one struct.
+
+    ``parsed`` tells whether the value is UTF-8 JSON of an object (a
+    successful parse whose text opens with ``{``).  Each field is NULL when
+    absent or of another JSON type; ``amount`` is the DECIMAL(10,2) of a
+    JSON number that fits exactly; ``time_text`` is the raw time string.
+    """
+    text = value.cast("string")
+    j = json_value(value)
+    return F.struct(
+        (j.isNotNull() & F.regexp_like(text, F.lit(r"^[ \t\n\r]*\{"))).alias("parsed"),
+        string_field(j, "transaction_id").alias("transaction_id"),
+        string_field(j, "user_id").alias("user_id"),
+        exact_amount(j).alias("amount"),
+        string_field(j, "currency").alias("currency"),
+        string_field(j, "merchant").alias("merchant"),
+        string_field(j, "transaction_time").alias("time_text"),
+    )
+
+
+def reject_reason(t: Column, value: Column, transaction_time: Column) -> Column:
     """Name of the first failed validity check, NULL for a valid payment.
 
-    ``j`` is the parsed VARIANT of ``value``.  The checks run in the order
-    of the payment's fields.
+    ``t`` is the struct of :func:`typed_payment`; ``transaction_time`` the
+    parsed time.  The checks run in the order of the payment's fields.
     """
-    amount = exact_amount(j)
-    tx_time = string_field(j, "transaction_time")
+    def empty(name: str) -> Column:
+        return F.coalesce(F.length(t[name]), F.lit(0)) == 0
+
     return (
         F.when(value.isNull(), F.lit("null value"))
         .when(~F.is_valid_utf8(value.cast("string")), F.lit("not utf-8"))
-        .when(~is_object(j), F.lit("not a json object"))
-        .when(F.coalesce(F.length(string_field(j, "transaction_id")), F.lit(0)) == 0,
-              F.lit("bad transaction_id"))
-        .when(F.coalesce(F.length(string_field(j, "user_id")), F.lit(0)) == 0,
-              F.lit("bad user_id"))
-        .when(F.coalesce(F.length(string_field(j, "merchant")), F.lit(0)) == 0,
-              F.lit("bad merchant"))
-        .when(amount.isNull(), F.lit("amount not an exact two-decimal number"))
-        .when((amount < 1) | (amount > 300), F.lit("amount out of range"))
-        .when(~F.coalesce(string_field(j, "currency").isin(*CURRENCIES), F.lit(False)),
-              F.lit("bad currency"))
-        .when(event_time(tx_time).isNull(), F.lit("bad transaction_time"))
+        .when(~t["parsed"], F.lit("not a json object"))
+        .when(empty("transaction_id"), F.lit("bad transaction_id"))
+        .when(empty("user_id"), F.lit("bad user_id"))
+        .when(empty("merchant"), F.lit("bad merchant"))
+        .when(t["amount"].isNull(), F.lit("amount not an exact two-decimal number"))
+        .when((t["amount"] < 1) | (t["amount"] > 300), F.lit("amount out of range"))
+        .when(~F.coalesce(t["currency"].isin(*CURRENCIES), F.lit(False)), F.lit("bad currency"))
+        .when(transaction_time.isNull(), F.lit("bad transaction_time"))
     )

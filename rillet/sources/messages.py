@@ -21,15 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.payments import (
-    event_time,
-    exact_amount,
-    is_object,
-    json_value,
-    reject_reason,
-    string_field,
-    with_parsed,
-)
+from rillet.functions.payments import event_time, reject_reason, typed_payment, with_parsed
 
 POSITION = ["topic", "partition", "offset"]
 PAYMENT_FIELDS = [
@@ -42,49 +34,84 @@ PAYMENT_FIELDS = [
 ]
 
 
-def _with_json(messages: DataFrame) -> DataFrame:
-    return with_parsed(messages, json_value(F.col("value")), "_j")
+def _typed_columns(messages: DataFrame) -> tuple:
+    """The typed payment fields and the parsed time, as column expressions.
 
-
-def _typed_fields(j) -> list:
-    return [
-        string_field(j, "transaction_id").alias("transaction_id"),
-        string_field(j, "user_id").alias("user_id"),
-        exact_amount(j).alias("amount"),
-        string_field(j, "currency").alias("currency"),
-        string_field(j, "merchant").alias("merchant"),
-        event_time(string_field(j, "transaction_time")).alias("transaction_time"),
+    They are used in a single projection: Spark then evaluates the shared
+    JSON parse once per row (common subexpression elimination).  A filter
+    on these columns would be pushed below the projection and parse the
+    document again for every check, so validity is applied as an aggregate
+    ``FILTER`` instead wherever an aggregation follows.
+    """
+    t = typed_payment(F.col("value"))
+    time = event_time(t["time_text"])
+    fields = [
+        t["transaction_id"].alias("transaction_id"),
+        t["user_id"].alias("user_id"),
+        t["amount"].alias("amount"),
+        t["currency"].alias("currency"),
+        t["merchant"].alias("merchant"),
+        time.alias("transaction_time"),
     ]
+    return t, time, fields
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One typed row per record, repeats and bad records included."""
-    j = F.col("_j")
-    return _with_json(messages).select(
+    t, _, fields = _typed_columns(messages)
+    return messages.select(
         "partition",
         "offset",
         F.col("timestamp").alias("record_timestamp"),
         F.col("key").cast("string").alias("key_text"),
-        is_object(j).alias("parsed"),
-        string_field(j, "transaction_id").alias("transaction_id"),
-        string_field(j, "user_id").alias("user_id"),
-        exact_amount(j).alias("amount"),
-        string_field(j, "currency").alias("currency"),
-        string_field(j, "merchant").alias("merchant"),
-        event_time(string_field(j, "transaction_time")).alias("transaction_time"),
+        t["parsed"].alias("parsed"),
+        *fields,
     )
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every record with ``reason`` (NULL when valid) and its typed fields."""
-    j = F.col("_j")
-    return _with_json(messages).select(
+    t, time, fields = _typed_columns(messages)
+    return messages.select(
         *POSITION,
         "key",
         "value",
         F.col("timestamp").alias("record_timestamp"),
-        reject_reason(j, F.col("value")).alias("reason"),
-        *_typed_fields(j),
+        reject_reason(t, F.col("value"), time).alias("reason"),
+        *fields,
+    )
+
+
+def classified_for_filtering(messages: DataFrame) -> DataFrame:
+    """Like :func:`classify_messages`, for plans that filter the result
+    without aggregating first (streams).
+
+    The typed fields are computed behind a generator, which the optimizer
+    does not push filters through, so a filter on ``reason`` reads the
+    extracted fields instead of parsing the document once per check.
+    """
+    typed = with_parsed(messages, typed_payment(F.col("value")), "_t")
+    typed = with_parsed(typed, event_time(F.col("_t.time_text")), "_time")
+    return typed.select(
+        *POSITION,
+        "key",
+        "value",
+        F.col("timestamp").alias("record_timestamp"),
+        reject_reason(F.col("_t"), F.col("value"), F.col("_time")).alias("reason"),
+        F.col("_t.transaction_id").alias("transaction_id"),
+        F.col("_t.user_id").alias("user_id"),
+        F.col("_t.amount").alias("amount"),
+        F.col("_t.currency").alias("currency"),
+        F.col("_t.merchant").alias("merchant"),
+        F.col("_time").alias("transaction_time"),
+    )
+
+
+def _first_where(columns: list[str], order: list[str], condition: str) -> "F.Column":
+    """Value of ``columns`` on the row of least ``order`` among rows of the
+    group meeting ``condition`` (an aggregate FILTER)."""
+    return F.expr(
+        f"min_by(struct({', '.join(columns)}), struct({', '.join(order)})) FILTER (WHERE {condition})"
     )
 
 
@@ -93,21 +120,25 @@ def valid_positions(messages: DataFrame) -> DataFrame:
 
     Copies at one position are identical, so any copy may be kept.
     """
+    keep = PAYMENT_FIELDS + ["record_timestamp"]
     return (
         classify_messages(messages)
-        .where(F.col("reason").isNull())
-        .select(*POSITION, *PAYMENT_FIELDS, "record_timestamp")
-        .dropDuplicates(POSITION)
+        .groupBy(*POSITION)
+        .agg(_first_where(keep, ["record_timestamp"], "reason IS NULL").alias("p"))
+        .where(F.col("p").isNotNull())
+        .select(*POSITION, *[F.col(f"p.{c}").alias(c) for c in keep])
     )
 
 
 def rejected_positions(messages: DataFrame) -> DataFrame:
     """One row per invalid position with its raw bytes and the failed check."""
+    keep = ["key", "value", "record_timestamp", "reason"]
     return (
         classify_messages(messages)
-        .where(F.col("reason").isNotNull())
-        .select(*POSITION, "key", "value", "record_timestamp", "reason")
-        .dropDuplicates(POSITION)
+        .groupBy(*POSITION)
+        .agg(_first_where(keep, ["record_timestamp"], "reason IS NOT NULL").alias("p"))
+        .where(F.col("p").isNotNull())
+        .select(*POSITION, *[F.col(f"p.{c}").alias(c) for c in keep])
     )
 
 
@@ -123,15 +154,10 @@ def payments_once(messages: DataFrame) -> DataFrame:
         "offset",
         "record_timestamp",
     ]
-    first = F.min_by(
-        F.struct(*[F.col(c) for c in keep]),
-        F.struct(F.col("partition"), F.col("offset")),
-    )
     return (
         classify_messages(messages)
-        .where(F.col("reason").isNull())
-        .select("transaction_id", *keep)
         .groupBy("transaction_id")
-        .agg(first.alias("p"))
+        .agg(_first_where(keep, ["partition", "offset"], "reason IS NULL").alias("p"))
+        .where(F.col("p").isNotNull())
         .select("transaction_id", *[F.col(f"p.{c}").alias(c) for c in keep])
     )
