@@ -313,7 +313,7 @@ def concurrent_stream_writers(spark: SparkSession, folder: str) -> DataFrame:
     writers never touch each other's files and either can restart alone;
     readers see whole batches of both.
     """
-    from rillet.streaming.payments import valid_records
+    from rillet.streaming.payments import valid_stream
 
     base = scratch_path(spark, "shared_activity")
     namespace = f"shared_{uuid.uuid4().hex[:10]}"
@@ -327,8 +327,7 @@ def concurrent_stream_writers(spark: SparkSession, folder: str) -> DataFrame:
                 F.col("event_type").alias("kind"), F.col("event_id").cast("string").alias("ref"))
     )
     pays = (
-        valid_records(read_table_stream(spark, folder, "payment_messages").withWatermark("timestamp", "1 day")
-                      .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+        valid_stream(spark, folder)
         .select(F.lit("payments").alias("source"), "user_id", F.col("transaction_time").alias("event_time"),
                 F.col("currency").alias("kind"), F.col("transaction_id").alias("ref"))
     )
