@@ -144,7 +144,12 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
 
 def app_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions split by 30 minutes of inactivity, one summary row each."""
-    s = sessionize(distinct_events(spark, folder).select("event_id", "user_id", "event_type", "event_ts"))
+    return app_sessions_of(distinct_events(spark, folder).select("event_id", "user_id", "event_type", "event_ts"))
+
+
+def app_sessions_of(events: DataFrame) -> DataFrame:
+    """One summary row per session of ``events`` (distinct app events)."""
+    s = sessionize(events)
     return s.groupBy("user_id", "session_start").agg(
         (F.max("event_ts") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")).alias("session_end"),
         F.count(F.lit(1)).alias("events"),

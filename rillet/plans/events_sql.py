@@ -128,3 +128,5 @@ walk AS (
 )
 SELECT user_id, event_id, before AS state, event_type AS symbol FROM walk WHERE broken
 """
+
+STREAM_APP_SESSIONS_SQL = APP_SESSIONS_SQL

@@ -20,6 +20,7 @@ from rillet.operators.running import running_totals
 from rillet.session import scratch_path, ship_library
 from rillet.sinks.files import (
     read_change_records,
+    render_print,
     read_csv,
     write_change_records,
     write_csv,
@@ -184,3 +185,9 @@ def rolling_file_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(out).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
     )
+
+
+def print_word_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The word-count change log rendered as a print sink shows it."""
+    changes = changes_from_counts(occurrences(spread(read_table(spark, folder, "text_lines"))))
+    return changes.select("word", "seq", "op", render_print("op", ["word", "count"]).alias("line"))

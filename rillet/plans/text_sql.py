@@ -47,3 +47,9 @@ UNION ALL SELECT word, n, '+U', n, 'INSERT' FROM occ WHERE n > 1
 CSV_LINES_ROUND_TRIP_SQL = """
 SELECT file_path, line_no, line FROM text_lines
 """
+
+PRINT_WORD_CHANGES_SQL = "WITH " + OCCURRENCES + """
+SELECT word, n AS seq, '+I' AS op, '+I[' || word || ', ' || CAST(n AS VARCHAR) || ']' AS line FROM occ WHERE n = 1
+UNION ALL SELECT word, n, '-U', '-U[' || word || ', ' || CAST(n - 1 AS VARCHAR) || ']' FROM occ WHERE n > 1
+UNION ALL SELECT word, n, '+U', '+U[' || word || ', ' || CAST(n AS VARCHAR) || ']' FROM occ WHERE n > 1
+"""

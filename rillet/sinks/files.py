@@ -116,3 +116,14 @@ def write_rolling_files(
         fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(folder, new))
         names.append(new)
     return names
+
+
+def render_print(op: str, columns: list[str]):
+    """A change row as a print sink shows it: ``+I[word, 3]``.
+
+    Values are rendered as text, NULL as ``null``.  The rendering is a
+    column expression, so it runs in the tasks holding the rows; only the
+    caller decides how many rendered rows reach a console.
+    """
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns]
+    return F.concat(F.col(op), F.lit("["), F.concat_ws(", ", *values), F.lit("]"))

@@ -342,3 +342,54 @@ def concurrent_stream_writers(spark: SparkSession, folder: str) -> DataFrame:
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
     return table.read().select("source", "user_id", "event_time", "kind", "ref")
+
+
+def stream_app_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of app activity computed as a stream with session windows.
+
+    Events of a user join one session while each follows the previous one
+    by at most 30 minutes.  Spark's session window merges events whose gap
+    is below its duration, so the duration is 30 minutes and one
+    microsecond (the time resolution): a gap of exactly 30 minutes stays in
+    the session.  Sessions are emitted once the watermark (two days behind
+    the greatest event time) passes their end; sessions still open when the
+    input ends are finished in one batch step over the users active near
+    the end.
+    """
+    from rillet.plans.events import SESSION_GAP_SECONDS, app_sessions_of
+
+    base = scratch_path(spark, "stream_sessions")
+    gap = f"{SESSION_GAP_SECONDS * 1_000_000 + 1} microseconds"
+    stream = (
+        read_table_stream(spark, folder, "app_events")
+        .withWatermark("event_ts", REPEAT_DELAY)
+        .dropDuplicatesWithinWatermark(["event_id"])
+    )
+    sessions = stream.groupBy("user_id", F.session_window("event_ts", gap).alias("s")).agg(
+        F.max("event_ts").alias("last"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum(F.when(F.col("event_type") == "pay", 1).otherwise(0)).cast("bigint").alias("pays"),
+        F.collect_set("event_type").alias("types"),
+    )
+    query = run_until_done(
+        sessions.writeStream.outputMode("append").format("parquet").option("path", f"{base}/closed"),
+        f"{base}/checkpoint",
+    )
+    closed = spark.read.parquet(f"{base}/closed").select(
+        "user_id",
+        F.col("s.start").alias("session_start"),
+        (F.col("last") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")).alias("session_end"),
+        "events",
+        "pays",
+        F.array_sort("types").alias("types"),
+    )
+    progress = query.lastProgress or {}
+    wm = (progress.get("eventTime") or {}).get("watermark") or "1970-01-01T00:00:00.000Z"
+    wm_ts = F.lit(wm).cast("timestamp")
+    events = distinct_events(spark, folder).select("event_id", "user_id", "event_type", "event_ts")
+    active = events.where(F.col("event_ts") >= wm_ts - F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")).select(
+        "user_id"
+    ).distinct()
+    open_sessions = app_sessions_of(events.join(active, "user_id", "left_semi")).where(F.col("session_end") > wm_ts)
+    return closed.unionByName(open_sessions.join(closed.select("user_id", "session_start"),
+                                                 ["user_id", "session_start"], "left_anti"))
