@@ -52,9 +52,6 @@ def json_type(j: Column, name: str | None = None) -> Column:
     return F.schema_of_variant(j if name is None else _field(j, name))
 
 
-def is_object(j: Column) -> Column:
-    return F.coalesce(F.startswith(F.schema_of_variant(j), F.lit("OBJECT")), F.lit(False))
-
 
 def string_field(j: Column, name: str) -> Column:
     """The field when it is a JSON string, else NULL (no conversion)."""

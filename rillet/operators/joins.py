@@ -97,12 +97,3 @@ def asof_join(
     return matched.select(
         *left_cols, *[F.col(f"_m.{c}").alias(c) for c in right_columns]
     )
-
-
-def key_equal(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """NULL-safe equality of the named columns of two DataFrames."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from rillet.functions.payments import NUMBER_TYPE_PATTERN, with_parsed
 from rillet.operators.udfs import map_groups
-from rillet.session import ship_library
 from rillet.sources.tables import read_table, spread
 
 HOUR_MICROS = 3_600_000_000

@@ -101,16 +101,6 @@ def read_table_stream(
     return reader.parquet(path)
 
 
-def read_landing_stream(
-    spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream every Parquet file dropped into a landing ``folder``."""
-    ensure_utc(spark)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
 
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over the session's parallelism when its scan is split
