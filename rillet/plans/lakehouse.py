@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.session import scratch_path
 from rillet.sources.messages import payments_once
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, spread
 
 SMALL_FILE_BYTES = 16_777_216
 TARGET_FILE_BYTES = 134_217_728
@@ -177,7 +177,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 def overwrite_payment_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Two loads into a date-partitioned table; the second replaces only
     the dates it contains."""
-    p = payments_once(read_table(spark, folder, "payment_messages")).select(
+    p = payments_once(spread(read_table(spark, folder, "payment_messages"))).select(
         "transaction_id",
         F.to_date("transaction_time").alias("pay_date"),
         "amount",
@@ -199,10 +199,17 @@ def catalog_table_scan(spark: SparkSession, folder: str, namespace: str = "monit
     """Save ``table_files`` as ``<namespace>.table_files`` and read it back
     from a new session by qualified name and by bare name."""
     location = scratch_path(spark, "catalog")
+    name = f"{namespace}.table_files"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}/{namespace}.db'")
-    read_table(spark, folder, "table_files").write.mode("overwrite").option(
+    if spark.catalog.tableExists(name):
+        # Only an external table (whose files stay where they are) is
+        # re-pointed; a managed table's files would be deleted with it.
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists as a managed table; not replacing it")
+        spark.sql(f"DROP TABLE {name}")
+    read_table(spark, folder, "table_files").write.option(
         "path", f"{location}/table_files"
-    ).saveAsTable(f"{namespace}.table_files")
+    ).saveAsTable(name)
     reader = spark.newSession()
     qualified = reader.table(f"{namespace}.table_files")
     reader.catalog.setCurrentDatabase(namespace)
