@@ -344,7 +344,7 @@ def concurrent_stream_writers(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select("source", "user_id", "event_time", "kind", "ref")
 
 
-def stream_app_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_app_sessions(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Sessions of app activity computed as a stream with session windows.
 
     Events of a user join one session while each follows the previous one
@@ -361,7 +361,7 @@ def stream_app_sessions(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "stream_sessions")
     gap = f"{SESSION_GAP_SECONDS * 1_000_000 + 1} microseconds"
     stream = (
-        read_table_stream(spark, folder, "app_events")
+        read_table_stream(spark, folder, "app_events", max_files_per_trigger)
         .withWatermark("event_ts", REPEAT_DELAY)
         .dropDuplicatesWithinWatermark(["event_id"])
     )

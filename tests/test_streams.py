@@ -86,3 +86,26 @@ def test_late_rows_and_windows_over_batches(spark, odd):
     check(spark, got, folder, LATE_EVENT_SPLIT_SQL)
     windows = stream_events.event_windows_watermark(spark, folder, max_files_per_trigger=1)
     check(spark, windows, folder, EVENT_WINDOWS_WATERMARK_SQL)
+
+
+def test_stream_sessions_keep_an_exact_gap_together(spark):
+    import datetime as dt
+
+    # made-up app events: a gap of exactly 30 minutes, then one of 31 minutes;
+    # a second file days later moves the watermark so the first sessions close
+    t0 = dt.datetime(2026, 10, 1, 8, 0)
+    schema = "event_id BIGINT, user_id STRING, event_type STRING, event_ts TIMESTAMP, ingested_at TIMESTAMP, props STRING"
+    first = [(1, "u", "login", t0, t0, None), (2, "u", "pay", t0 + dt.timedelta(minutes=30), t0, None),
+             (3, "u", "view", t0 + dt.timedelta(minutes=61), t0, None), (3, "u", "view", t0 + dt.timedelta(minutes=61), t0, None)]
+    later = t0 + dt.timedelta(days=5)
+    second = [(4, "v", "view", later, later, None)]
+    folder = tempfile.mkdtemp(prefix="landing-")
+    drop(folder, "app_events", spark.createDataFrame(first, schema))
+    drop(folder, "app_events", spark.createDataFrame(second, schema))
+    rows = {(r.user_id, r.session_start): (r.events, r.pays, list(r.types))
+            for r in stream_events.stream_app_sessions(spark, folder, max_files_per_trigger=1).collect()}
+    assert rows == {
+        ("u", t0): (2, 1, ["login", "pay"]),
+        ("u", t0 + dt.timedelta(minutes=61)): (1, 0, ["view"]),
+        ("v", later): (1, 0, ["view"]),
+    }
