@@ -29,6 +29,9 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs of this session."""
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if base and not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes to the context's checkpoint folder.
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         sc = spark.sparkContext
         base = sc.getCheckpointDir()
