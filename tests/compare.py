@@ -43,7 +43,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
-        return ("f", float(f"{v:.9g}"))
+        return ("f", v)
     if isinstance(v, int):
         return ("n", str(v))
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -57,12 +57,42 @@ def norm(v):
     return ("s", str(v))
 
 
+def _sort_key(row: tuple) -> str:
+    """Order rows by their values with doubles cut to 6 digits, so rows
+    whose doubles differ only in the last bits sort alike."""
+    def coarse(v):
+        if isinstance(v, tuple) and len(v) == 2 and v[0] == "f" and isinstance(v[1], float):
+            return ("f", float(f"{v[1]:.6g}"))
+        if isinstance(v, tuple) and len(v) == 2 and v[0] in ("l", "m"):
+            return (v[0], tuple(coarse(x) for x in v[1]))
+        return v
+    return repr(tuple(coarse(v) for v in row))
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b) == 2 and a[0] == b[0] == "f":
+        x, y = a[1], b[1]
+        if isinstance(x, float) and isinstance(y, float):
+            return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+        return x == y
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same(spark_rows: list[tuple], duck_rows: list[tuple]) -> bool:
+    """Equal bags of rows, doubles equal to a relative 1e-9."""
+    return len(spark_rows) == len(duck_rows) and all(
+        _close(a, b) for a, b in zip(spark_rows, duck_rows)
+    )
 
 
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:

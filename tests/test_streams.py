@@ -14,7 +14,7 @@ import time
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from compare import diff, duck, rows_of_duck, rows_of_spark
+from compare import diff, duck, rows_of_duck, rows_of_spark, same
 from rillet.plans.events_sql import EVENT_WINDOWS_WATERMARK_SQL, LATE_EVENT_SPLIT_SQL
 from rillet.plans.payments_sql import INGEST_PAYMENTS_SQL, STREAM_RUNNING_USER_TOTALS_SQL
 from rillet.plans.text_sql import WORD_COUNT_STREAM_SQL
@@ -40,7 +40,7 @@ def drop(folder: str, table: str, chunk) -> None:
 def check(spark, got, folder, sql):
     want = rows_of_duck(duck(folder), sql)
     have = rows_of_spark(got)
-    assert have == want, diff(have, want)
+    assert same(have, want), diff(have, want)
 
 
 def test_word_count_stream_restarts_without_loss(spark, small):
