@@ -59,19 +59,17 @@ class TextEncoder:
         ids = self.encoding.encode(text, allowed_special="all", disallowed_special=())
         return np.array(ids, dtype="<u4").tobytes()
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces, each with a space before it, in one call."""
+    def _ids(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of distinct pieces, each with a space before it, from one call."""
         if not pieces:
-            return
+            return {}
         joined = " " + " ".join(pieces)
         ids = np.array(self.encoding.encode_ordinary(joined), dtype="<u4")
         ends = np.cumsum(self.width[ids])
         lengths = np.fromiter((len(p.encode()) + 1 for p in pieces), np.int64, len(pieces))
         cuts = np.searchsorted(ends, np.cumsum(lengths), side="right")
-        data, start = ids.tobytes(), 0
-        for piece, end in zip(pieces, cuts.tolist()):
-            self.seen[piece] = data[4 * start : 4 * end]
-            start = end
+        data, bounds = ids.tobytes(), [0, *(4 * cuts).tolist()]
+        return {piece: data[a:b] for piece, a, b in zip(pieces, bounds, bounds[1:])}
 
     def column(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text of a column in order; a null text has none."""
@@ -80,20 +78,25 @@ class TextEncoder:
             part = texts.slice(first, last - first)
             lists = pc.split_pattern(part, " ")
             pieces = lists.flatten().dictionary_encode()
-            words = pieces.dictionary.to_pylist()
+            distinct, codes = pieces.dictionary, pieces.indices.to_numpy()
+            words = distinct.to_numpy(zero_copy_only=False).tolist()
+            # Pieces that touch other white space may belong together with their neighbours.
+            joined = pc.or_(pc.equal(distinct, ""), pc.not_equal(distinct, pc.utf8_trim_whitespace(distinct)))
+            for added in self.added:
+                joined = pc.or_(joined, pc.match_substring(distinct, added))
+            joined = joined.to_numpy(zero_copy_only=False)
+            new = self._ids([w for w, no in zip(words, joined.tolist()) if not no and w not in self.seen])
+            table = [self.seen.get(w) or new.get(w) for w in words]
+            # Words that come once in a batch are rarely seen again.
+            often = np.flatnonzero(np.bincount(codes, minlength=len(words)) > 1).tolist()
+            self.seen.update((words[c], table[c]) for c in often if table[c])
             if len(self.seen) > REMEMBERED:
                 self.seen = {}
-            # Pieces that touch other white space may belong together with their neighbours.
-            apart = [bool(w) and not w[0].isspace() and not w[-1].isspace() for w in words]
-            if self.added:
-                apart = [ok and not any(t in w for t in self.added) for ok, w in zip(apart, words)]
-            self._learn([w for w, ok in zip(words, apart) if ok and w not in self.seen])
-            table = [self.seen[w] if ok else None for w, ok in zip(words, apart)]
-            codes = pieces.indices.to_pylist()
-            bounds = np.cumsum([0, *pc.list_value_length(lists).to_pylist()]).tolist()
+            bounds = np.cumsum(np.append(0, pc.list_value_length(lists).to_numpy(zero_copy_only=False)))
+            whole = np.diff(np.append(0, np.cumsum(joined[codes]))[bounds]) > 0
+            codes, bounds = codes.tolist(), bounds.tolist()
             for row, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                rest = [table[c] for c in codes[a + 1 : b]]
-                if None in rest or table[codes[a]] is None:
+                if whole[row]:
                     yield self.whole(part[row].as_py())
                 else:
-                    yield self.whole(words[codes[a]]) + b"".join(rest)
+                    yield self.whole(words[codes[a]]) + b"".join(map(table.__getitem__, codes[a + 1 : b]))
