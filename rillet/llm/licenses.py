@@ -73,7 +73,7 @@ def sentence_end(sentences: Mapping[str, str]) -> str:
     return (
         r"(?i)[.:;!?]+(?=\s|$)|\n\s*\n"
         rf"|\n(?=[^\p{{L}}\p{{N}}\n]*(?:{_ends(sentences, slice(5))}))"
-        rf"|(?<=(?:{_ends(sentences, slice(-5, None))})[^\p{{L}}\p{{N}}\n]{{0,4}})\n"
+        rf"|\n(?<=(?:{_ends(sentences, slice(-5, None))})[^\p{{L}}\p{{N}}\n]{{0,4}}\n)"
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.arrow import arrow_schema, as_batch
-from rillet.llm.frames import fresh, python_ready, written
+from rillet.llm.frames import cut, fresh, python_ready, written
 from rillet.llm.linking import comparison_blocks, components, hold_together, join_dealt, runs
 from rillet.llm.words import mix, shingle_sets
 
@@ -119,11 +119,17 @@ def near_duplicate_texts(
     standing = filled.groupBy("x", "y").agg(
         F.min("member").alias("member"), F.first("n_shingles").alias("weight"), F.first("keys").alias("keys")
     )
-    tables = F.expr(
-        f"flatten(transform(slice(keys, 1, {PARTIAL_KEYS}), (a, i) -> "
-        f"transform(slice(keys, {PARTIAL_KEYS + 1}, {PARTIAL_KEYS}), (b, j) -> xxhash64(i, j, a, b))))"
+    # Only partial keys that two members share can be part of a shared table key.
+    partial = standing.select("member", "weight", F.posexplode("keys").alias("place", "key"))
+    shared = partial.groupBy("key").count().where("count > 1").select("key")
+    matched = cut(
+        join_dealt(partial, shared, ["key"])
+        .groupBy("member", "weight").agg(F.collect_list(F.struct("place", "key")).alias("keys"))
     )
-    entries = standing.select("member", "weight", F.explode(tables).alias("bucket"))
+    left = F.filter("keys", lambda k: k["place"] < PARTIAL_KEYS)
+    right = F.filter("keys", lambda k: k["place"] >= PARTIAL_KEYS)
+    tables = F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(a, b))))
+    entries = matched.select("member", "weight", F.explode(tables).alias("bucket"))
     blocks = comparison_blocks(entries, BLOCK_TEXTS, BLOCK_SHINGLES)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
