@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +47,6 @@ class TextEncoder:
         self.seen: dict[str, bytes] = {}
 
     @staticmethod
-    @lru_cache(maxsize=1)
     def read(content: str) -> TextEncoder:
         """From the content of a ``tokenizers`` JSON file of byte-level BPE."""
         spec = json.loads(content)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rillet.session import checkpoint_base, scratch_path, ship_library
 
 ROWS_PER_TASK = 200_000
+BATCH_ROWS = 2500
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -34,8 +35,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def python_ready(spark: SparkSession) -> None:
-    """Make the library importable for the Python code of tasks."""
+    """Make the library importable for the Python code of tasks, and let it
+    take texts in batches of at most ``BATCH_ROWS``, as texts can be long."""
     ship_library(spark)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, str(BATCH_ROWS))
 
 
 def fresh(name: str) -> str:

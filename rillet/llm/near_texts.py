@@ -24,10 +24,10 @@ from rillet.llm.words import mix, shingle_sets
 PARTIAL_KEYS = 10
 #: Chance at most that a pair of exactly the least similarity shares no table.
 MISSED = 0.002
-BLOCK_TEXTS = 1000
+BLOCK_TEXTS = 500
 BLOCK_SHINGLES = 400_000
 #: Cells of the shingle matrix that are held at once.
-CELLS = 4_000_000
+CELLS = 2_000_000
 
 
 def hashes_per_key(similarity: float) -> int:

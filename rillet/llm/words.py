@@ -2,7 +2,7 @@
 
 A word is a run of characters other than the space and U+0009 to U+000D.
 ASCII capitals count as small letters.  Texts are taken whole; a column is
-worked through in slices of a few megabytes, so memory follows the longest
+worked through in slices of a megabyte, so memory follows the longest
 single text and not the batch.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _random = np.random.default_rng(20261001)
