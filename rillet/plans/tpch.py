@@ -39,7 +39,7 @@ def tpch_revenue_by_nation(spark: SparkSession, folder: str, region: str = "ASIA
     end = F.lit(f"{year + 1}-01-01").cast("timestamp_ntz")
     o = t["orders"].where((F.col("o_orderdate") >= start) & (F.col("o_orderdate") < end))
     r = t["region"].where(F.col("r_name") == region)
-    n = t["nation"].join(r, F.col("n_regionkey") == F.col("r_regionkey"), "left_semi")
+    n = t["nation"].join(r, F.col("n_regionkey") == F.col("r_regionkey"))
     s = t["supplier"].join(n, F.col("s_nationkey") == F.col("n_nationkey"))
     joined = (
         t["lineitem"]

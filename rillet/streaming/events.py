@@ -390,6 +390,6 @@ def stream_app_sessions(spark: SparkSession, folder: str, max_files_per_trigger:
     active = events.where(F.col("event_ts") >= wm_ts - F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")).select(
         "user_id"
     ).distinct()
-    open_sessions = app_sessions_of(events.join(active, "user_id", "left_semi")).where(F.col("session_end") > wm_ts)
+    open_sessions = app_sessions_of(events.join(active, "user_id", "left_semi")).where(F.col("session_end") >= wm_ts)
     return closed.unionByName(open_sessions.join(closed.select("user_id", "session_start"),
                                                  ["user_id", "session_start"], "left_anti"))

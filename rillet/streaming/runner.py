@@ -22,13 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_until_done(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 3600) -> StreamingQuery:
+def run_until_done(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait for the end."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("stream did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
