@@ -48,9 +48,15 @@ def _per_code_point(text: Column, full_mapping, special: dict[str, str]) -> Colu
     return F.array_join(F.transform(chars, one), "")
 
 
+# Greek small letters with iota subscript: the full mapping writes the iota as
+# a letter of its own, the simple one keeps it under the capital.
+GREEK_SMALL = "ᾀᾁᾂᾃᾄᾅᾆᾇᾐᾑᾒᾓᾔᾕᾖᾗᾠᾡᾢᾣᾤᾥᾦᾧᾳῃῳ"
+GREEK_CAPITAL = "ᾈᾉᾊᾋᾌᾍᾎᾏᾘᾙᾚᾛᾜᾝᾞᾟᾨᾩᾪᾫᾬᾭᾮᾯᾼῌῼ"
+
+
 def simple_upper(text: Column) -> Column:
     """Upper case by Unicode simple case mapping (``ß`` stays ``ß``)."""
-    return _per_code_point(text, F.upper, {})
+    return F.translate(_per_code_point(text, F.upper, {}), GREEK_SMALL, GREEK_CAPITAL)
 
 
 def simple_lower(text: Column) -> Column:

@@ -24,11 +24,35 @@ CURRENCIES = ("EUR", "USD", "GBP", "JPY")
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 NUMBER_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+# The same without decimals of more than two places (trailing zeros do not count).
+AMOUNT_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,[0-2]\))$"
 
-def json_value(value: Column) -> Column:
-    """The value bytes as a VARIANT, NULL unless they are valid UTF-8 JSON."""
-    text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def sealed_json(text: Column) -> Column:
+    """``[text, seal]`` as a VARIANT, NULL unless ``text`` is UTF-8 and opens with JSON.
+
+    Spark's parser ignores whatever follows the first JSON value.  Here the
+    text's own hash follows it in an array: it is the second element only
+    where the text is exactly one value (:func:`is_whole`).
+    """
+    return F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))))
+
+
+def is_whole(sealed: Column, text: Column) -> Column:
+    """Whether nothing but white space follows the JSON value in ``text``."""
+    return F.coalesce(F.try_variant_get(sealed, "$[1]", "string") == _seal(text), F.lit(False))
+
+
+def with_json(df, text: str, name: str):
+    """``df`` with the JSON value of column ``text`` as VARIANT column
+    ``name``, NULL unless the text is exactly one JSON value."""
+    sealed = with_parsed(df, sealed_json(F.col(text)), "_sealed")
+    value = F.when(is_whole(F.col("_sealed"), F.col(text)), F.variant_get("_sealed", "$[0]", "variant"))
+    return with_parsed(sealed, value, name).drop("_sealed")
 
 
 def with_parsed(df, expr: Column, name: str):
@@ -43,27 +67,26 @@ def with_parsed(df, expr: Column, name: str):
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
-def _field(j: Column, name: str) -> Column:
-    return F.variant_get(j, f"$.{name}", "variant")
-
-
-def json_type(j: Column, name: str | None = None) -> Column:
-    """Type name of the whole document or of one top-level field."""
-    return F.schema_of_variant(j if name is None else _field(j, name))
+def _field_type(sealed: Column, name: str) -> Column:
+    return F.schema_of_variant(F.variant_get(sealed, f"$[0].{name}", "variant"))
 
 
-
-def string_field(j: Column, name: str) -> Column:
+def string_field(sealed: Column, whole: Column, name: str) -> Column:
     """The field when it is a JSON string, else NULL (no conversion)."""
-    return F.when(json_type(j, name) == "STRING", F.try_variant_get(j, f"$.{name}", "string"))
+    is_string = _field_type(sealed, name) == "STRING"
+    return F.when(is_string & whole, F.try_variant_get(sealed, f"$[0].{name}", "string"))
+
 
+def exact_amount(sealed: Column, whole: Column, name: str = "amount") -> Column:
+    """The field as DECIMAL(10,2) when it is a JSON number that fits exactly.
 
-def exact_amount(j: Column, name: str = "amount") -> Column:
-    """The field as DECIMAL(10,2) when it is a JSON number that fits exactly."""
-    two = F.try_variant_get(j, f"$.{name}", "decimal(10,2)")
-    wide = F.try_variant_get(j, f"$.{name}", "decimal(38,18)")
-    is_number = F.regexp_like(json_type(j, name), F.lit(NUMBER_TYPE_PATTERN))
-    return F.when(is_number & (wide == two), two)
+    A number of more than 38 digits or with an exponent counts as the double
+    nearest to it.
+    """
+    two = F.try_variant_get(sealed, f"$[0].{name}", "decimal(10,2)")
+    wide = F.try_variant_get(sealed, f"$[0].{name}", "decimal(38,18)")
+    is_number = F.regexp_like(_field_type(sealed, name), F.lit(AMOUNT_TYPE_PATTERN))
+    return F.when(is_number & (wide == two) & whole, two)
 
 
 def event_time(text: Column) -> Column:
@@ -74,25 +97,26 @@ def event_time(text: Column) -> Column:
     )
 
 
-
 def typed_payment(value: Column) -> Column:
     """Every field of a message value extracted once, as one struct.
 
-    ``parsed`` tells whether the value is UTF-8 JSON of an object (a
-    successful parse whose text opens with ``{``).  Each field is NULL when
+    ``parsed`` tells whether the value is UTF-8 JSON of one object and
+    nothing else.  Each field is NULL when
     absent or of another JSON type; ``amount`` is the DECIMAL(10,2) of a
     JSON number that fits exactly; ``time_text`` is the raw time string.
     """
     text = value.cast("string")
-    j = json_value(value)
+    sealed = sealed_json(text)
+    # Joined by AND rather than nested in a condition, the shared parse is evaluated once per row.
+    whole = is_whole(sealed, text) & F.regexp_like(text, F.lit(r"^[ \t\n\r]*\{"))
     return F.struct(
-        (j.isNotNull() & F.regexp_like(text, F.lit(r"^[ \t\n\r]*\{"))).alias("parsed"),
-        string_field(j, "transaction_id").alias("transaction_id"),
-        string_field(j, "user_id").alias("user_id"),
-        exact_amount(j).alias("amount"),
-        string_field(j, "currency").alias("currency"),
-        string_field(j, "merchant").alias("merchant"),
-        string_field(j, "transaction_time").alias("time_text"),
+        F.coalesce(whole, F.lit(False)).alias("parsed"),
+        string_field(sealed, whole, "transaction_id").alias("transaction_id"),
+        string_field(sealed, whole, "user_id").alias("user_id"),
+        exact_amount(sealed, whole).alias("amount"),
+        string_field(sealed, whole, "currency").alias("currency"),
+        string_field(sealed, whole, "merchant").alias("merchant"),
+        string_field(sealed, whole, "transaction_time").alias("time_text"),
     )
 
 

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.payments import NUMBER_TYPE_PATTERN, with_parsed
+from rillet.functions.payments import NUMBER_TYPE_PATTERN, with_json
 from rillet.operators.udfs import map_groups
 from rillet.sources.tables import read_table, spread
 
@@ -28,10 +28,6 @@ def distinct_events(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "app_events")).dropDuplicates(["event_id"])
 
 
-def _props_json():
-    return F.try_parse_json(F.col("props"))
-
-
 def _number_field(j, name: str):
     kind = F.schema_of_variant(F.variant_get(j, f"$.{name}", "variant"))
     return F.when(F.regexp_like(kind, F.lit(NUMBER_TYPE_PATTERN)), F.try_variant_get(j, f"$.{name}", "double"))
@@ -44,7 +40,7 @@ def _string_field(j, name: str):
 
 def classify_app_events(spark: SparkSession, folder: str) -> DataFrame:
     """Kind of event, amount with a default, and landing lag class."""
-    e = with_parsed(distinct_events(spark, folder), _props_json(), "_j")
+    e = with_json(distinct_events(spark, folder), "props", "_j")
     lag_micros = F.unix_micros("ingested_at") - F.unix_micros("event_ts")
     amount = _number_field(F.col("_j"), "amount")
     t = F.col("event_type")
@@ -64,7 +60,7 @@ def classify_app_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_event_props(spark: SparkSession, folder: str) -> DataFrame:
     """Events per (event_type, screen) with amount totals from JSON props."""
-    e = with_parsed(distinct_events(spark, folder).select("event_type", "props"), _props_json(), "_j")
+    e = with_json(distinct_events(spark, folder).select("event_type", "props"), "props", "_j")
     amount = _number_field(F.col("_j"), "amount")
     return (
         e.select("event_type", _string_field(F.col("_j"), "screen").alias("screen"), amount.alias("amount"))

@@ -195,6 +195,12 @@ def overwrite_payment_partitions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _content(df: DataFrame) -> tuple:
+    """Schema, row count and a checksum of the rows in any order."""
+    row = F.xxhash64(*df.columns).cast("decimal(20,0)")
+    return (df.schema, *df.agg(F.count(F.lit(1)), F.sum(row)).first())
+
+
 def catalog_table_scan(spark: SparkSession, folder: str, namespace: str = "monitor") -> DataFrame:
     """Save ``table_files`` as ``<namespace>.table_files`` and read it back
     from a new session by qualified name and by bare name."""
@@ -214,8 +220,8 @@ def catalog_table_scan(spark: SparkSession, folder: str, namespace: str = "monit
     qualified = reader.table(f"{namespace}.table_files")
     reader.catalog.setCurrentDatabase(namespace)
     bare = reader.table("table_files")
-    if bare.schema != qualified.schema:
-        raise AssertionError("bare-name read differs from the qualified read")
+    if _content(bare) != _content(qualified):
+        raise RuntimeError("the bare name reads other rows than the qualified name")
     return qualified
 
 

@@ -27,6 +27,7 @@ from rillet.sinks.files import (
     write_rolling_files,
 )
 from rillet.sources.tables import read_table, spread, table_path
+from rillet.sources.text_files import read_text_files
 
 # Lines per block when numbering a word's occurrences; bounds the rows one
 # task orders for a single word.
@@ -47,6 +48,11 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def count_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """(word, count) over the text files under ``path``."""
+    return count_words(read_text_files(spark, path))
+
+
 def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """The three most frequent tokens of each file."""
     lines = spread(read_table(spark, folder, "text_lines").select("file_path", "line"))

@@ -20,10 +20,15 @@ _LOCAL_BASES: dict[str, str] = {}
 _SHIPPED: set[str] = set()
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """All jobs interpret zone-less text and date parts in UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+#: Zone-less text and date parts are in UTC; of a field that a JSON object repeats, the last value counts.
+SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def ensure_settings(spark: SparkSession) -> None:
+    """Give the session the settings that all jobs rely on."""
+    for key, value in SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def checkpoint_base(spark: SparkSession) -> str:

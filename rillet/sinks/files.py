@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 CHANGE_TYPES = {"+I": "INSERT", "+U": "INSERT", "-U": "DELETE", "-D": "DELETE"}
 
 # Every value is quoted, the empty string as "".  NULL is written as this
-# control-character marker and read back as NULL, so NULL and "" stay apart
-# (a text equal to the marker itself would read back as NULL).
+# control-character marker and read back as NULL, so NULL and "" stay apart.
+# A text that starts like the marker gets one more U+0001 in front.
 CSV_NULL_MARKER = "\u0001\u0000"
+CSV_ESCAPE = "\u0001"
 
 CSV_OPTIONS = {
     "header": "false",
@@ -64,20 +65,27 @@ def read_change_records(spark: SparkSession, path: str, data_schema: str) -> Dat
     return raw.select(F.explode("data").alias("d"), "type").select("d.*", "type")
 
 
+def _each_text(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to every string column."""
+    return df.select(*[change(F.col(f"`{c}`")).alias(c) if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headerless CSV that keeps commas, quotes, white space and NULLs apart."""
-    df.write.options(**CSV_OPTIONS).option("nullValue", CSV_NULL_MARKER).csv(path)
+    escaped = _each_text(df, lambda c: F.when(c.startswith(CSV_ESCAPE), F.concat(F.lit(CSV_ESCAPE), c)).otherwise(c))
+    escaped.write.options(**CSV_OPTIONS).option("nullValue", CSV_NULL_MARKER).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV written by :func:`write_csv`, failing on malformed rows."""
-    return (
+    escaped = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("nullValue", CSV_NULL_MARKER)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return _each_text(escaped, lambda c: F.when(c.startswith(CSV_ESCAPE), c.substr(F.lit(2), F.length(c))).otherwise(c))
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

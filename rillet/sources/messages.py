@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.payments import event_time, reject_reason, typed_payment, with_parsed
+from rillet.functions.payments import event_time, reject_reason, typed_payment
 
 POSITION = ["topic", "partition", "offset"]
 PAYMENT_FIELDS = [
@@ -82,31 +82,6 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def classified_for_filtering(messages: DataFrame) -> DataFrame:
-    """Like :func:`classify_messages`, for plans that filter the result
-    without aggregating first (streams).
-
-    The typed fields are computed behind a generator, which the optimizer
-    does not push filters through, so a filter on ``reason`` reads the
-    extracted fields instead of parsing the document once per check.
-    """
-    typed = with_parsed(messages, typed_payment(F.col("value")), "_t")
-    typed = with_parsed(typed, event_time(F.col("_t.time_text")), "_time")
-    return typed.select(
-        *POSITION,
-        "key",
-        "value",
-        F.col("timestamp").alias("record_timestamp"),
-        reject_reason(F.col("_t"), F.col("value"), F.col("_time")).alias("reason"),
-        F.col("_t.transaction_id").alias("transaction_id"),
-        F.col("_t.user_id").alias("user_id"),
-        F.col("_t.amount").alias("amount"),
-        F.col("_t.currency").alias("currency"),
-        F.col("_t.merchant").alias("merchant"),
-        F.col("_time").alias("transaction_time"),
-    )
-
-
 def _first_where(columns: list[str], order: list[str], condition: str) -> "F.Column":
     """Value of ``columns`` on the row of least ``order`` among rows of the
     group meeting ``condition`` (an aggregate FILTER)."""

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.session import ensure_utc
+from rillet.session import ensure_settings
 
 SCHEMAS: dict[str, str] = {
     "payment_messages": (
@@ -73,7 +73,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -89,7 +89,7 @@ def read_table_stream(
     stored as a single file streams its parent folder filtered to that file,
     since a file stream source needs a folder.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     path = table_path(folder, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

@@ -1,7 +1,8 @@
 """Running bounded streams and keeping state in versioned tables.
 
-Streams here read landing folders to the end (``availableNow``) and stop;
-the same code runs unbounded with another trigger.  A checkpoint folder
+By default a stream reads its landing folder to the end (``availableNow``)
+and stops; with another ``trigger``, such as ``{"processingTime": "1 minute"}``,
+it runs until it is stopped.  A checkpoint folder
 records progress, so a stopped query resumes where it left off.
 
 Custom per-record state (running counts in record order, the running
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_until_done(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start ``writer`` with an available-now trigger and wait for the end."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_done(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start ``writer`` and wait for its end, however long that takes."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -32,9 +33,9 @@ def run_until_done(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 
 def foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "append") -> StreamingQuery:
-    """Run ``fn(batch, batch_id)`` for every micro-batch to the end of input."""
-    return run_until_done(stream.writeStream.outputMode(output_mode).foreachBatch(fn), checkpoint)
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Run ``fn(batch, batch_id)`` for every micro-batch until the stream ends."""
+    return run_until_done(stream.writeStream.foreachBatch(fn), checkpoint, trigger)
 
 
 class BatchStateTable:

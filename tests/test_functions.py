@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.names import merchant_key, simple_lower, simple_upper
 from rillet.functions.tokens import tokens
+from rillet.session import ensure_settings
 from rillet.sources.messages import classify_messages, parse_messages, payments_once
 
 WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0        　"
@@ -68,6 +69,18 @@ def test_validation_rules_on_odd_records(spark):
     assert valid == [0, 5, 17, 18]
 
 
+def test_value_must_be_one_json_object(spark):
+    ensure_settings(spark)
+    # made-up payment messages: text around the object, repeated fields, many decimals
+    after = [GOOD + tail for tail in (" x", GOOD, "]", "] }", ",1]}", "}", " \n")]
+    repeated = GOOD.replace("}", ', "note": 1, "note": 2}')
+    decimals = [GOOD.replace("12.50", n) for n in ("12.5000000000000000000001", "12.5000000000000000000000", "1.25e1")]
+    rows = parse_messages(_messages(spark, [*after, repeated, *decimals])).orderBy("offset").collect()
+    assert [r.parsed for r in rows] == [False] * 6 + [True] * 5
+    assert all(r.transaction_id is None and r.amount is None for r in rows[:6])
+    assert [r.amount is None for r in rows[6:]] == [False, False, True, False, False]
+
+
 def test_parse_keeps_every_record(spark):
     values = [GOOD, GOOD.replace("12.50", "12.505"), "[1]", None, "{bad"]
     rows = parse_messages(_messages(spark, values)).orderBy("offset").collect()
@@ -87,6 +100,8 @@ def test_simple_case_mapping(spark):
     r = df.select(simple_upper(F.col("s")).alias("u"), simple_lower(F.col("s")).alias("l")).first()
     assert r.u == "STRAßE İSTANBUL Ǆ"
     assert r.l == "straße istanbul ǆ"
+    greek = spark.createDataFrame([("ᾀ ᾳ ῷ ᾈ",)], "s STRING").select(simple_upper(F.col("s"))).first()[0]
+    assert greek == "ᾈ ᾼ ῷ ᾈ"
 
 
 def test_merchant_key():

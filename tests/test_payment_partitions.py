@@ -35,3 +35,12 @@ def test_retries_are_dropped_and_payments_kept(spark, small, by_partition):
     whole = ids(payments.dedupe_payment_retries(spark, small))
     assert ids(payments.dedupe_payment_retries(spark, by_partition, max_files_per_trigger=1)) == whole
     assert len(set(whole)) == len(whole)
+
+
+def test_windows_count_every_payment(spark, small, by_partition):
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    windows = payments.tumbling_payment_windows(spark, by_partition, max_files_per_trigger=1)
+    assert rows(windows) == rows(payments.tumbling_payment_windows(spark, small))
+    assert windows.agg(F.sum("payments")).first()[0] == payments.dedupe_payment_retries(spark, small).count()

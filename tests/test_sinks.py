@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from rillet.session import scratch_path
+from rillet.sinks.files import read_csv, write_csv
 from rillet.sources.tables import spread
 from rillet.streaming.runner import BatchPartitionedTable, BatchStateTable
 
@@ -32,6 +33,13 @@ def test_state_versions_read_the_newest_below(spark):
     assert [r.n for r in state.latest().collect()] == [2]
 
 
+def test_csv_keeps_texts_that_look_like_its_null_marker(spark):
+    texts = [None, "", "\u0001\u0000", "\u0001", "\u0001\u0001\u0000", ' a,"b" ']
+    path = scratch_path(spark, "csv_test")
+    write_csv(spark.createDataFrame(list(enumerate(texts)), "i INT, s STRING"), path)
+    assert [r.s for r in read_csv(spark, path, "i INT, s STRING").orderBy("i").collect()] == texts
+
+
 def test_spread_leaves_well_split_inputs_alone(spark):
     parallelism = spark.sparkContext.defaultParallelism
     one = spark.range(1000).coalesce(1)
