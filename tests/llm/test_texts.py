@@ -10,6 +10,7 @@ from collections import defaultdict
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from cases import empty_documents, odd_documents, prose
 from tokenizers import Tokenizer
@@ -23,7 +24,7 @@ from rillet.llm.near_texts import near_duplicate_texts
 from rillet.llm.packing import pack_documents
 from rillet.llm.personal_data import find_personal_data, train_span_model
 from rillet.llm.sharding import differencing, shard_documents
-from rillet.llm.token_counts import WordTrie, count_tokens, ranked_scores
+from rillet.llm.token_counts import LONG_WORD, Pieces, count_tokens, ranked_scores, word_tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BPE = queries.tokenizer_file("byte_bpe_50k.json")
@@ -182,7 +183,7 @@ def test_counts_equal_an_unigram_tokenizer(spark, odd):
 
 def test_trie_finds_the_best_spelling():
     scores = {"a": -3.0, "b": -3.0, "ab": -4.0, "ba": -3.5, "aba": -9.0}
-    trie = WordTrie(scores, most_nodes=50)
+    pieces = Pieces(scores)
 
     def best(word):
         if not word:
@@ -192,9 +193,11 @@ def test_trie_finds_the_best_spelling():
             for n in range(1, 4) if word[-n:] in scores
         )
 
-    for word in map("".join, product("ab", repeat=7)):
-        assert trie.count(word) == best(word)[1]
-    assert trie.count("aé") == 3
+    words = ["".join(w) for n in (1, 4, 7) for w in product("ab", repeat=n)]
+    found = word_tokens(pa.array(words, pa.large_string()), pieces)
+    assert found.tolist() == [best(word)[1] for word in words] == [pieces.count_alone(w) for w in words]
+    odd = ["aé", "€", "a" * (LONG_WORD + 1), "😀b", "a" * LONG_WORD]
+    assert word_tokens(pa.array(odd, pa.large_string()), pieces).tolist() == [3, 3, LONG_WORD + 1, 5, LONG_WORD]
 
 
 def test_counts_of_odd_rows(spark):
