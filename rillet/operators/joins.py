@@ -25,7 +25,7 @@ def asof_join(
     right_time: str,
     right_tiebreak: str,
     right_columns: list[str],
-    bucket_seconds: int = 86_400,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """For each left row, the latest right row with the same ``by`` keys and
     ``right_time`` at or before ``left_time`` (ties: greatest

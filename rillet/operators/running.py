@@ -3,7 +3,7 @@
 A plain window ``partitionBy(key).orderBy(order)`` sends all rows of a key
 to one task; one hot key holding a third of the data would then run alone.
 These operators split each key's rows into ordered *chunks* (for example
-days, or blocks of lines of a file) whose ordering agrees with ``order``:
+hours, or blocks of lines of a file) whose ordering agrees with ``order``:
 
 1. a small aggregate per ``(key, chunk)`` gives each chunk's count and sums,
 2. a window over those summaries (one row per chunk, not per record) gives
@@ -129,28 +129,44 @@ def moving_range_sum(
     value: Column,
     sum_name: str,
     count_name: str,
+    parts: int = 24,
 ) -> DataFrame:
     """Sum and count of ``value`` over rows of the same key with time in
     ``[t - width, t]`` (both ends included, same-instant rows included).
 
-    Rows are bucketed by ``width``; each row is also copied into the next
-    bucket as context, so a window over ``(key, bucket)`` sees every row of
-    the frame while a hot key is still split by time.
+    Time is cut into buckets of ``width / parts``.  A row's frame is the
+    start of its own bucket, the ``parts - 1`` whole buckets before it, taken
+    from one summary row each, and the end of the bucket before those.  Only
+    that last bucket's values are copied, so a task holds two buckets of a
+    key and not the whole frame.
     """
-    micros = F.unix_micros(F.col(time))
     width = width_seconds * 1_000_000
-    base = df.select("*", F.floor(micros / F.lit(width)).alias("_b"), value.alias("_v"))
-    own = base.select("*", F.col("_b").alias("_bucket"), F.lit(True).alias("_own"))
-    context = base.select("*", (F.col("_b") + 1).alias("_bucket"), F.lit(False).alias("_own"))
-    both = own.unionByName(context)
-    frame = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(F.unix_micros(F.col(time)))
-        .rangeBetween(-width, 0)
+    if width % parts:
+        raise ValueError("width_seconds must divide into equal parts")
+    base = df.select("*", F.unix_micros(time).alias("_at"), value.alias("_v"))
+    base = base.withColumn("_b", F.floor(F.col("_at") / F.lit(width // parts)))
+    before = Window.partitionBy(*keys).orderBy("_b").rangeBetween(1 - parts, -1)
+    whole = (
+        base.groupBy(*keys, "_b").agg(F.sum("_v").alias("_s"), F.count(F.lit(1)).alias("_n"))
+        .select(
+            *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_b").alias("_k__b"),
+            F.sum("_s").over(before).alias("_whole_s"), F.sum("_n").over(before).alias("_whole_n"),
+        )
     )
-    return both.select(
+    leaving = base.select(*keys, (F.col("_b") + parts).alias("_b"), (F.col("_at") + width).alias("_at"), F.col("_v").alias("_old"))
+    both = base.withColumn("_own", F.lit(True)).unionByName(leaving, allowMissingColumns=True)
+    bucket = Window.partitionBy(*keys, "_b").orderBy("_at")
+    until, since = bucket.rangeBetween(Window.unboundedPreceding, 0), bucket.rangeBetween(0, Window.unboundedFollowing)
+    framed = both.select(
+        *df.columns, "_b", "_own",
+        F.sum("_v").over(until).alias("_own_s"), F.count("_own").over(until).alias("_own_n"),
+        F.sum("_old").over(since).alias("_old_s"), F.count_if(F.col("_own").isNull()).over(since).alias("_old_n"),
+    ).where("_own")
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in [*keys, "_b"]]
+    sums = ["_own_s", "_whole_s", "_old_s"]
+    total = sum((F.coalesce(c, F.lit(0)) for c in sums[1:]), F.coalesce(sums[0], F.lit(0)))
+    return framed.join(whole, same).select(
         *df.columns,
-        "_own",
-        F.sum("_v").over(frame).alias(sum_name),
-        F.count(F.lit(1)).over(frame).alias(count_name),
-    ).where("_own").drop("_own")
+        F.when(F.coalesce(*sums).isNotNull(), total).alias(sum_name),
+        (F.col("_own_n") + F.coalesce("_whole_n", F.lit(0)) + F.col("_old_n")).alias(count_name),
+    )

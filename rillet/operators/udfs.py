@@ -1,11 +1,10 @@
 """User-written Python functions run by Spark.
 
 * :func:`fold_per_key` folds rows per key with an associative, commutative
-  Python combine function.  A partial fold runs inside every task
-  (``mapInPandas``), so at most one partial row per key and task crosses the
-  shuffle; a final fold per key (``applyInPandas``) merges the partials.  A
-  hot key therefore reaches its final fold as one row per task, never as
-  all of its records.
+  Python combine function.  A partial fold runs inside every task, so few
+  partial rows per key and task cross the shuffle; a final fold merges the
+  partials in order of their keys.  A hot key therefore reaches its final
+  fold as a few rows per task, never as all of its records.
 * :data:`merchant_key_udf` is an Arrow-batched Python UDF of declared type.
 * :class:`SplitTokens` is a Python table function yielding one typed row
   per token of a line.
@@ -13,10 +12,10 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -24,19 +23,40 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from rillet.functions.names import merchant_key
 from rillet.session import ship_library
 
+# Keys that a partial fold keeps before it hands them on.
+MOST_KEYS = 100_000
+
 
 def payment_fold(a: tuple, b: tuple) -> tuple:
     """Combine two partial (count, largest amount, earliest time) values."""
     return (a[0] + b[0], max(a[1], b[1]), min(a[2], b[2]))
 
 
-def _fold_frame(pdf: pd.DataFrame, keys: list[str], values: list[str], fn: Callable) -> pd.DataFrame:
-    rows = []
-    for key, group in pdf.groupby(keys, sort=False, dropna=False):
-        key = key if isinstance(key, tuple) else (key,)
-        acc = functools.reduce(fn, group[values].itertuples(index=False, name=None))
-        rows.append((*key, *acc))
-    return pd.DataFrame(rows, columns=keys + values)
+def _fold(batches: Iterator[pa.RecordBatch], keys: list[str], fn: Callable, ordered: bool) -> Iterator[pa.RecordBatch]:
+    """Fold rows per key in a dictionary that never grows beyond ``MOST_KEYS``
+    and a batch.  Of rows ordered by key, each key leaves once, when complete."""
+    folded: dict[tuple, tuple] = {}
+    schema = None
+
+    def rows(done: dict[tuple, tuple]) -> pa.RecordBatch:
+        columns = dict(zip([*keys, *(c for c in schema.names if c not in keys)], zip(*(k + v for k, v in done.items()))))
+        return pa.record_batch([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        schema = batch.schema
+        columns = {name: batch.column(name).to_pylist() for name in schema.names}
+        key_rows = zip(*(columns[k] for k in keys))
+        for key, value in zip(key_rows, zip(*(columns[c] for c in schema.names if c not in keys))):
+            folded[key] = fn(folded[key], value) if key in folded else value
+        last = {key: folded.pop(key)} if ordered else {}
+        if folded and (ordered or len(folded) > MOST_KEYS):
+            yield rows(folded)
+            folded = {}
+        folded |= last
+    if folded:
+        yield rows(folded)
 
 
 def fold_per_key(df: DataFrame, keys: list[str], fn: Callable[[tuple, tuple], tuple]) -> DataFrame:
@@ -45,21 +65,9 @@ def fold_per_key(df: DataFrame, keys: list[str], fn: Callable[[tuple, tuple], tu
     The result has the schema of ``df``: one row per key.
     """
     ship_library(df.sparkSession)
-    values = [c for c in df.columns if c not in keys]
-    schema = df.schema
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: pd.DataFrame | None = None
-        for batch in batches:
-            folded = _fold_frame(batch, keys, values, fn)
-            acc = folded if acc is None else _fold_frame(pd.concat([acc, folded]), keys, values, fn)
-        if acc is not None and len(acc):
-            yield acc
-
-    def final(group: pd.DataFrame) -> pd.DataFrame:
-        return _fold_frame(group, keys, values, fn)
-
-    return map_groups(df.mapInPandas(partial, schema), keys, [], final, schema)
+    partial = df.mapInArrow(lambda batches: _fold(batches, keys, fn, ordered=False), df.schema)
+    placed = partial.repartition(*keys).sortWithinPartitions(*keys)
+    return placed.mapInArrow(lambda batches: _fold(batches, keys, fn, ordered=True), df.schema)
 
 
 @pandas_udf(StringType())
@@ -77,35 +85,3 @@ class SplitTokens:
             return
         for pos, word in enumerate(line.split()):
             yield pos, word
-
-
-def map_groups(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: str,
-) -> DataFrame:
-    """Apply ``fn`` to each key group, sorted by ``order``.
-
-    Rows are hash-partitioned by ``keys`` and sorted inside each partition;
-    one Python call then handles every group of a partition, so the cost per
-    group is a slice of a pandas frame rather than a separate call.
-    """
-    ship_library(df.sparkSession)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for _, group in pdf.groupby(keys, sort=False, dropna=False):
-            out = fn(group.reset_index(drop=True))
-            if len(out):
-                yield out
-
-    return (
-        df.repartition(*keys)
-        .sortWithinPartitions(*keys, *order)
-        .mapInPandas(run, schema)
-    )

@@ -8,12 +8,16 @@ time chunks so that a very active user is split across tasks.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rillet.functions.payments import NUMBER_TYPE_PATTERN, with_json
-from rillet.operators.udfs import map_groups
+from rillet.session import checkpoint_base, ship_library
 from rillet.sources.tables import read_table, spread
 
 HOUR_MICROS = 3_600_000_000
@@ -85,7 +89,7 @@ def event_time_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-               chunk_seconds: int = 86_400) -> DataFrame:
+               chunk_seconds: int = 3600) -> DataFrame:
     """Adds ``session_start`` to each event: sessions of a user split where
     the gap to the previous event exceeds ``gap_seconds``.
 
@@ -237,21 +241,8 @@ def transition_table(transitions: DataFrame) -> dict[tuple[str, str], str]:
     return {(r.state, r.symbol): r.next_state for r in rows}
 
 
-def _run(table: dict, start: str, symbols) -> tuple[str, list[int]]:
-    state = start
-    broken = []
-    for i, sym in enumerate(symbols):
-        nxt = table.get((state, sym))
-        if nxt is None:
-            broken.append(i)
-            state = "idle"
-        else:
-            state = nxt
-    return state, broken
-
-
 def state_machine_violations_of(events: DataFrame, transitions: DataFrame,
-                                chunk_seconds: int = 86_400) -> DataFrame:
+                                chunk_seconds: int = 3600) -> DataFrame:
     """Events that break the transition table, per user in (ts, id) order.
 
     The machine's state after a chunk of events depends only on its state
@@ -266,32 +257,39 @@ def state_machine_violations_of(events: DataFrame, transitions: DataFrame,
     table = transition_table(transitions)
     states = sorted({"idle"} | {s for s, _ in table} | set(table.values()))
     chunk = F.floor(F.unix_seconds("event_ts") / F.lit(chunk_seconds)).alias("chunk")
-    ev = events.select("user_id", "event_id", "event_ts", "event_type", chunk)
-
-    def run_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        symbols = pdf["event_type"].tolist()
-        ids = pdf["event_id"].tolist()
-        out = []
-        for start in states:
-            state, broken = start, []
-            for i, sym in enumerate(symbols):
-                nxt = table.get((state, sym))
-                if nxt is None:
-                    broken.append({"event_id": ids[i], "state": state, "symbol": sym})
-                    state = "idle"
-                else:
-                    state = nxt
-            out.append((pdf["user_id"].iat[0], pdf["chunk"].iat[0], start, state, broken))
-        return pd.DataFrame(out, columns=["user_id", "chunk", "start", "end", "violations"])
-
-    runs = map_groups(
-        ev,
-        ["user_id", "chunk"],
-        ["event_ts", "event_id"],
-        run_chunk,
-        "user_id STRING, chunk BIGINT, start STRING, end STRING, "
-        "violations ARRAY<STRUCT<event_id: BIGINT, state: STRING, symbol: STRING>>",
-    ).persist()
+    ev = events.select("user_id", chunk, "event_id", "event_type", "event_ts")
+    violations = "array<struct<event_id: bigint, state: string, symbol: string>>"
+    columns = f"user_id string, chunk bigint, start string, end string, violations {violations}"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows in order of user, chunk and time; only the current chunk is held."""
+        current, state, broken = None, {}, {}
+
+        def result() -> list[dict]:
+            return [
+                {"user_id": current[0], "chunk": current[1], "start": s, "end": state[s], "violations": broken[s]}
+                for s in state
+            ]
+
+        for batch in batches:
+            done: list[dict] = []
+            for user, part, event_id, symbol in zip(*(c.to_pylist() for c in batch.columns[:4])):
+                if (user, part) != current:
+                    done += result()
+                    current, state, broken = (user, part), {s: s for s in states}, {s: [] for s in states}
+                for start, before in state.items():
+                    after = table.get((before, symbol))
+                    if after is None:
+                        broken[start].append({"event_id": event_id, "state": before, "symbol": symbol})
+                    state[start] = "idle" if after is None else after
+            yield pa.RecordBatch.from_pylist(done, schema)
+        yield pa.RecordBatch.from_pylist(result(), schema)
+
+    ship_library(events.sparkSession)
+    checkpoint_base(events.sparkSession)
+    ordered = ev.repartition("user_id", "chunk").sortWithinPartitions("user_id", "chunk", "event_ts", "event_id")
+    runs = ordered.mapInArrow(run_chunks, columns).checkpoint()
     per_chunk = runs.groupBy("user_id", "chunk").agg(
         F.collect_list(F.struct("start", "end")).alias("ends")
     )

@@ -201,21 +201,26 @@ def _content(df: DataFrame) -> tuple:
     return (df.schema, *df.agg(F.count(F.lit(1)), F.sum(row)).first())
 
 
+#: Tables saved by ``catalog_table_scan``, by application.
+_SAVED: set[tuple[str, str]] = set()
+
+
 def catalog_table_scan(spark: SparkSession, folder: str, namespace: str = "monitor") -> DataFrame:
     """Save ``table_files`` as ``<namespace>.table_files`` and read it back
     from a new session by qualified name and by bare name."""
     location = scratch_path(spark, "catalog")
     name = f"{namespace}.table_files"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}/{namespace}.db'")
+    made = (spark.sparkContext.applicationId, name)
     if spark.catalog.tableExists(name):
-        # Only an external table (whose files stay where they are) is
-        # re-pointed; a managed table's files would be deleted with it.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists as a managed table; not replacing it")
+        # Only this application's own entry is replaced; its files stay.
+        if made not in _SAVED:
+            raise ValueError(f"{name} exists and is not this application's; not replacing it")
         spark.sql(f"DROP TABLE {name}")
     read_table(spark, folder, "table_files").write.option(
         "path", f"{location}/table_files"
     ).saveAsTable(name)
+    _SAVED.add(made)
     reader = spark.newSession()
     qualified = reader.table(f"{namespace}.table_files")
     reader.catalog.setCurrentDatabase(namespace)

@@ -275,7 +275,7 @@ def time_between_payments(spark: SparkSession, folder: str) -> DataFrame:
     n = neighbours(
         p,
         ["user_id"],
-        chunk=F.to_date("transaction_time"),
+        chunk=F.date_trunc("hour", "transaction_time"),
         order=[F.col("transaction_time"), F.col("transaction_id")],
         columns=["transaction_id", "transaction_time", "amount"],
     )

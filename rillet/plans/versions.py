@@ -1,85 +1,62 @@
-"""Snapshot reads and rollback over a table kept as snapshot partitions.
+"""Reads as of an earlier snapshot, and rollback, over an ordinary catalog table.
 
-A table written once per export keeps every export as a partition
-``snapshot_id=<n>`` next to a small snapshot log ``(snapshot_id,
-taken_at)``.  Reading "as of" a snapshot id prunes to one partition;
-reading as of a time picks the newest snapshot taken at or before it.
-Rolling back never deletes: it appends a new snapshot that copies an older
-one, so the current table is always the newest snapshot and every earlier
-state stays readable.
+The table is partitioned by ``snapshot_id`` and every export of the ledger
+is one partition, with the time it was taken at.  Reading as of a snapshot
+prunes to its partition.  Rolling back never deletes: it inserts a copy of an
+older snapshot as the newest one, so every earlier state stays readable.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
+COLUMNS = ["account_id", "holder", "balance", "currency", "seq"]
 
-class SnapshotTable:
-    """Full-table snapshots stored as partitions under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def append(self, rows: DataFrame, snapshot_id: int, taken_at) -> None:
-        """Write ``rows`` as snapshot ``snapshot_id`` taken at ``taken_at``."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/data/snapshot_id={snapshot_id}")
-        log = self.spark.createDataFrame([(snapshot_id,)], "snapshot_id BIGINT").select(
-            "snapshot_id", F.lit(taken_at).cast("timestamp").alias("taken_at")
-        )
-        log.write.mode("overwrite").parquet(f"{self.path}/log/snapshot_id={snapshot_id}")
-
-    def log(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/log")
 
-    def as_of_snapshot(self, snapshot_id: int) -> DataFrame:
-        data = self.spark.read.parquet(f"{self.path}/data")
-        return data.where(F.col("snapshot_id") == snapshot_id).drop("snapshot_id")
+def snapshot_at(table: DataFrame, time: datetime) -> int | None:
+    """The newest snapshot taken at or before ``time``."""
+    return table.where(F.col("taken_at") <= F.lit(time)).agg(F.max("snapshot_id")).first()[0]
 
-    def snapshot_at(self, time) -> int | None:
-        """Newest snapshot taken at or before ``time``."""
-        return (
-            self.log().where(F.col("taken_at") <= F.lit(time).cast("timestamp"))
-            .agg(F.max("snapshot_id")).first()[0]
-        )
 
-    def current(self) -> int:
-        return self.log().agg(F.max("snapshot_id")).first()[0]
-
-    def rollback(self, snapshot_id: int, taken_at) -> int:
-        """Make snapshot ``snapshot_id`` current again as a new snapshot."""
-        new_id = self.current() + 1
-        self.append(self.as_of_snapshot(snapshot_id), new_id, taken_at)
-        return new_id
+def roll_back(spark: SparkSession, name: str, snapshot_id: int, taken_at: datetime) -> int:
+    """Make an older snapshot of table ``name`` the current one, under a new id."""
+    table = spark.table(name)
+    current = table.agg(F.max("snapshot_id")).first()[0] + 1
+    copied = table.where(F.col("snapshot_id") == snapshot_id).withColumns(
+        {"taken_at": F.lit(taken_at), "snapshot_id": F.lit(current).cast("bigint")}
+    )
+    copied.write.insertInto(name)
+    return current
 
 
 def table_time_travel(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger exports as a snapshot table: read as of a time between the
-    two exports, roll back to the first export, and list the snapshots.
+    """Ledger exports read as of a time between the first and the last, and
+    after a rollback to the first.
 
-    Returns the rows of every snapshot after the rollback, tagged with
-    ``snapshot_id`` and how each was read: ``as_of_time`` (the snapshot
-    current at a time between the exports) and ``current`` (the rolled
-    back table).
+    Returns the rows of both reads with ``snapshot_id`` and ``read``:
+    ``as_of_time`` or ``current`` (the rolled back table).
     """
     exports = read_table(spark, folder, "account_snapshots").dropDuplicates(["snapshot_id", "account_id"])
-    table = SnapshotTable(spark, scratch_path(spark, "ledger_snapshots"))
-    times = exports.groupBy("snapshot_id").agg(F.min("taken_at").alias("t")).orderBy("snapshot_id").collect()
-    cols = ["account_id", "holder", "balance", "currency", "seq"]
-    for row in times:
-        table.append(exports.where(F.col("snapshot_id") == row.snapshot_id).select(*cols), row.snapshot_id, row.t)
-    first, last = times[0], times[-1]
-    between = first.t + (last.t - first.t) / 2
-    as_of = table.snapshot_at(between)
-    current = table.rollback(first.snapshot_id, last.t)
-    return table.as_of_snapshot(as_of).select(
-        F.lit("as_of_time").alias("read"), F.lit(as_of).cast("bigint").alias("snapshot_id"), *cols
-    ).unionByName(
-        table.as_of_snapshot(current).select(
-            F.lit("current").alias("read"), F.lit(current).cast("bigint").alias("snapshot_id"), *cols
-        )
-    )
+    name = f"ledger_snapshots_{uuid.uuid4().hex[:10]}"
+    exports.select(*COLUMNS, "taken_at", "snapshot_id").write.partitionBy("snapshot_id").option(
+        "path", scratch_path(spark, "ledger_snapshots")
+    ).saveAsTable(name)
+    ends = spark.table(name).agg(
+        F.min_by("snapshot_id", "taken_at").alias("first"), F.min("taken_at").alias("t0"), F.max("taken_at").alias("t1")
+    ).first()
+    if ends.first is None:
+        return spark.table(name).select(F.lit("current").alias("read"), "snapshot_id", *COLUMNS)
+    reads = {
+        "as_of_time": snapshot_at(spark.table(name), ends.t0 + (ends.t1 - ends.t0) / 2),
+        "current": roll_back(spark, name, ends.first, ends.t1),
+    }
+    read = F.explode(F.array(*[F.when(F.col("snapshot_id") == i, F.lit(r)) for r, i in reads.items()]))
+    table = spark.table(name).where(F.col("snapshot_id").isin(*reads.values()))
+    return table.select(read.alias("read"), "snapshot_id", *COLUMNS).where("read IS NOT NULL")

@@ -26,9 +26,10 @@ from rillet.streaming.runner import (
     run_until_done,
 )
 
-# Time bucket used to split a batch when finding each row's running
-# maximum in arrival order.
-ARRIVAL_BUCKET_SECONDS = 3600
+# Time buckets used to split a batch when finding each row's running
+# maximum in arrival order, and how many of them are carried together.
+ARRIVAL_BUCKET_SECONDS = 1
+BUCKETS_PER_SPAN = 3600
 REPEAT_DELAY = "2 days"
 
 
@@ -37,19 +38,26 @@ def behind_max(df: DataFrame, arrival: str, event_time: str, prior_max: Column,
     """Adds ``_prev_max``: the greatest ``event_time`` over all rows with a
     strictly smaller ``arrival`` (and ``prior_max`` from earlier batches).
 
-    Arrival times are cut into buckets: each bucket's maximum, carried
-    forward over the (few) buckets, gives the maximum before the bucket; a
-    range window inside the bucket adds rows that arrived earlier in it.
+    Arrival times are cut into buckets, and buckets are joined to spans.
+    Maxima are carried forward over the spans, then over the buckets of each
+    span; a range window inside the bucket adds rows that arrived earlier in
+    it.  No task holds more than a bucket's rows or a span's buckets.
     """
     micros = F.unix_micros(arrival)
     b = df.select("*", F.floor(micros / F.lit(bucket_seconds * 1_000_000)).alias("_ab"))
-    per_bucket = b.groupBy("_ab").agg(F.max(event_time).alias("_bmax"))
-    before = per_bucket.select(
-        "_ab",
-        F.max("_bmax").over(Window.orderBy("_ab").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    per_bucket = b.groupBy("_ab").agg(F.max(event_time).alias("_bmax")).withColumn(
+        "_span", F.floor(F.col("_ab") / F.lit(BUCKETS_PER_SPAN))
+    )
+    spans = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    in_span = Window.partitionBy("_span").orderBy("_ab").rowsBetween(Window.unboundedPreceding, -1)
+    per_span = per_bucket.groupBy("_span").agg(F.max("_bmax").alias("_smax")).select(
+        "_span", F.max("_smax").over(spans).alias("_earlier")
+    )
+    before = per_bucket.join(per_span, "_span").select(
+        "_ab", F.greatest("_earlier", F.max("_bmax").over(in_span)).alias("_carry")
     )
     inside = Window.partitionBy("_ab").orderBy(F.unix_micros(arrival)).rangeBetween(Window.unboundedPreceding, -1)
-    joined = b.join(F.broadcast(before), "_ab").select("*", F.max(event_time).over(inside).alias("_in"))
+    joined = b.join(before, "_ab").select("*", F.max(event_time).over(inside).alias("_in"))
     return joined.select(
         *df.columns,
         F.greatest(F.col("_carry"), F.col("_in"), prior_max).alias("_prev_max"),

@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import diff, duck, rows_of_duck, rows_of_spark, same
+from rillet.plans.events import state_machine_violations
 from rillet.plans.events_sql import EVENT_WINDOWS_WATERMARK_SQL, LATE_EVENT_SPLIT_SQL
 from rillet.plans.payments_sql import INGEST_PAYMENTS_SQL, STREAM_RUNNING_USER_TOTALS_SQL
 from rillet.plans.text_sql import WORD_COUNT_STREAM_SQL
@@ -22,6 +23,7 @@ from rillet.sources.tables import read_table
 from rillet.streaming import events as stream_events
 from rillet.streaming import payments as stream_payments
 from rillet.streaming import text as stream_text
+from rillet.streaming.state_machine import stream_state_machine_violations
 
 
 def landing(spark, source: str, table: str, order: list[str], parts: int) -> tuple[str, list]:
@@ -109,3 +111,29 @@ def test_stream_sessions_keep_an_exact_gap_together(spark):
         ("u", t0 + dt.timedelta(minutes=61)): (1, 0, ["view"]),
         ("v", later): (1, 0, ["view"]),
     }
+
+
+def test_state_machine_stream_equals_batch_after_restart(spark, odd):
+    folder, chunks = landing(spark, odd, "app_events", ["ingested_at", "event_id"], 3)
+    read_table(spark, odd, "state_transitions").write.parquet(os.path.join(folder, "state_transitions.parquet"))
+    base = tempfile.mkdtemp(prefix="machine-")
+    drop(folder, "app_events", chunks[0])
+    drop(folder, "app_events", chunks[1])
+    stream_state_machine_violations(spark, folder, max_files_per_trigger=1, base=base)
+    drop(folder, "app_events", chunks[2])
+    got = stream_state_machine_violations(spark, folder, max_files_per_trigger=1, base=base).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, state_machine_violations(spark, odd).collect())) != []
+
+
+def test_running_maximum_equals_a_plain_scan(spark):
+    import datetime as dt
+    import random
+
+    # made-up arrivals over three hours, many in the same second
+    draw, t0 = random.Random(4), dt.datetime(2026, 10, 1)
+    rows = [(i, t0 + dt.timedelta(milliseconds=500 * draw.randint(0, 21_600)), t0 + dt.timedelta(seconds=draw.randint(0, 9000)))
+            for i in range(500)]
+    df = spark.createDataFrame(rows, "id INT, arrived TIMESTAMP, happened TIMESTAMP")
+    prior = t0 + dt.timedelta(seconds=60)
+    got = {r.id: r._prev_max for r in stream_events.behind_max(df, "arrived", "happened", F.lit(prior)).collect()}
+    assert got == {i: max([prior, *(h for _, b, h in rows if b < a)]) for i, a, _ in rows}
