@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rillet.functions.payments import NUMBER_TYPE_PATTERN, with_json
+from rillet.operators.joins import asof_join
 from rillet.session import checkpoint_base, ship_library
 from rillet.sources.tables import read_table, spread
 
@@ -206,9 +207,17 @@ def payment_funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct(F.when(F.col("event_type") == "checkout", F.col("user_id"))).alias("checkout_users"),
         F.count_distinct(F.when(F.col("event_type") == "pay", F.col("user_id"))).alias("pay_users"),
     )
+    # Only the last checkout before each pay matters, so no pairs are built.
+    pays = e.where(F.col("event_type") == "pay").select("user_id", "event_ts")
+    checkouts = e.where(F.col("event_type") == "checkout").select(
+        "user_id", "event_id", F.col("event_ts").alias("checkout_ts"),
+        (F.col("event_ts") + F.expr("INTERVAL 1 MICROSECOND")).alias("after"),
+    )
+    paid_from = asof_join(pays, checkouts, ["user_id"], "event_ts", "after", "event_id", ["checkout_ts"])
+    waited = F.unix_micros("event_ts") - F.unix_micros("checkout_ts")
     converted = (
-        checkout_pay_pairs(e)
-        .select(F.to_date("p_ts").alias("day"), "user_id")
+        paid_from.where(waited <= FUNNEL_WINDOW_SECONDS * 1_000_000)
+        .select(F.to_date("event_ts").alias("day"), "user_id")
         .groupBy("day")
         .agg(F.count_distinct("user_id").alias("converted_users"))
     )

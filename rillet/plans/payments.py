@@ -37,9 +37,9 @@ MONEY = "decimal(20,2)"
 AMOUNT_BANDS = [("small", 1, 10), ("medium", 10, 50), ("large", 50, 100), ("huge", 100, 1000)]
 
 
-def payments(spark: SparkSession, folder: str) -> DataFrame:
-    """P: valid payments once per transaction id."""
-    return payments_once(spread(read_table(spark, folder, "payment_messages")))
+def payments(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """P: valid payments once per transaction id, with the named fields (all by default)."""
+    return payments_once(spread(read_table(spark, folder, "payment_messages")), fields)
 
 
 def merchants(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def parse_payment_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_totals_by_merchant_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Measures per (merchant, currency) with at least 10 payments."""
-    p = match_merchants(payments(spark, folder), merchants(spark, folder))
+    p = match_merchants(payments(spark, folder, "merchant", "user_id", "amount", "currency"), merchants(spark, folder))
     return (
         p.groupBy("merchant_id", "currency")
         .agg(
@@ -99,7 +99,7 @@ def payment_totals_by_merchant_currency(spark: SparkSession, folder: str) -> Dat
 
 def filter_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Range, set and pattern filters with three-valued logic."""
-    p = payments(spark, folder)
+    p = payments(spark, folder, "user_id", "amount", "currency", "merchant")
     return p.where(
         F.col("amount").between(50, 150)
         & F.col("currency").isin("EUR", "GBP")
@@ -110,35 +110,26 @@ def filter_payments(spark: SparkSession, folder: str) -> DataFrame:
 def payments_above_user_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Payments above their user's mean in the same currency.
 
-    Written as a correlated scalar subquery; the optimizer rewrites it into
-    an aggregate joined back on (user_id, currency).  The comparison uses
-    the exact sum and count, never the rounded mean.
+    The means are one aggregate of the payments, joined back once.  The
+    comparison uses the exact sum and count, never the rounded mean.
     """
-    return spark.sql(
-        """
-        SELECT transaction_id, user_id, currency, amount,
-               CAST(ROUND(g.s / g.n, 6) AS DECIMAL(16,6)) AS user_mean
-        FROM (
-          SELECT p.*,
-                 (SELECT named_struct('s', SUM(q.amount), 'n', COUNT(*)) FROM {p} q
-                   WHERE q.user_id = p.user_id AND q.currency = p.currency) AS g
-          FROM {p} p
-        ) x
-        WHERE amount * g.n > g.s
-        """,
-        p=payments(spark, folder),
+    p = payments(spark, folder, "user_id", "currency", "amount")
+    means = p.groupBy("user_id", "currency").agg(F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"))
+    return p.join(means, ["user_id", "currency"]).where(F.col("amount") * F.col("n") > F.col("s")).select(
+        "transaction_id", "user_id", "currency", "amount",
+        F.round(F.col("s") / F.col("n"), 6).cast("decimal(16,6)").alias("user_mean"),
     )
 
 
 def payments_with_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """Inner join of payments with their merchant."""
-    p = match_merchants(payments(spark, folder), merchants(spark, folder), "inner")
+    p = match_merchants(payments(spark, folder, "merchant", "amount", "currency"), merchants(spark, folder), "inner")
     return p.select("transaction_id", "merchant_id", "category", "country_code", "amount", "currency")
 
 
 def merchants_without_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Merchants no payment in P matched, by an anti-join on the name key."""
-    paid = payments(spark, folder).select(name_key(F.col("merchant")).alias("_name_key")).distinct()
+    paid = payments(spark, folder, "merchant").select(name_key(F.col("merchant")).alias("_name_key")).distinct()
     m = merchants(spark, folder).withColumn("_name_key", name_key(F.col("merchant_name")))
     return m.join(paid, "_name_key", "left_anti").select("merchant_id", "merchant_name", "category")
 
@@ -146,7 +137,7 @@ def merchants_without_payments(spark: SparkSession, folder: str) -> DataFrame:
 def merchant_payment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Full outer comparison of merchants and payment merchant texts."""
     seen = (
-        payments(spark, folder)
+        payments(spark, folder, "merchant")
         .groupBy(name_key(F.col("merchant")).alias("name_key"))
         .agg(
             F.count(F.lit(1)).alias("payments"),
@@ -180,7 +171,7 @@ def payment_amount_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_last_app_event(spark: SparkSession, folder: str) -> DataFrame:
     """As-of join: the user's latest app event at or before each payment."""
-    p = payments(spark, folder).select("transaction_id", "user_id", "transaction_time")
+    p = payments(spark, folder, "user_id", "transaction_time").select("transaction_id", "user_id", "transaction_time")
     events = read_table(spark, folder, "app_events").select(
         "event_id", "user_id", "event_type", "event_ts"
     ).dropDuplicates(["event_id"])
@@ -197,7 +188,7 @@ def payment_last_app_event(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_payers_per_merchant(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct payers, currencies and payer-days per merchant."""
-    p = match_merchants(payments(spark, folder), merchants(spark, folder))
+    p = match_merchants(payments(spark, folder, "merchant", "user_id", "currency", "transaction_time"), merchants(spark, folder))
     return p.groupBy("merchant_id").agg(
         F.count_distinct("user_id").alias("payers"),
         F.count_distinct("currency").alias("currencies"),
@@ -208,7 +199,7 @@ def distinct_payers_per_merchant(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_rollup_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and totals over the cube of (currency, category)."""
-    p = match_merchants(payments(spark, folder), merchants(spark, folder))
+    p = match_merchants(payments(spark, folder, "merchant", "currency", "amount"), merchants(spark, folder))
     return p.cube("currency", "category").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
         F.count(F.lit(1)).alias("payments"),
@@ -219,7 +210,7 @@ def payment_rollup_cube(spark: SparkSession, folder: str) -> DataFrame:
 def payment_amount_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Variance, deviation, exact median and 95th percentile, and the
     correlation of amount with hour of day, per currency."""
-    p = payments(spark, folder)
+    p = payments(spark, folder, "currency", "amount", "transaction_time")
     moments = p.groupBy("currency").agg(
         F.count(F.lit(1)).alias("payments"),
         F.avg(F.col("amount").cast("double")).alias("mean_amount"),
@@ -244,7 +235,7 @@ def payment_amount_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_payers(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct payers per merchant (1% error)."""
-    p = match_merchants(payments(spark, folder), merchants(spark, folder))
+    p = match_merchants(payments(spark, folder, "merchant", "user_id"), merchants(spark, folder))
     return p.groupBy("merchant_id").agg(
         F.approx_count_distinct("user_id", rsd=0.01).cast("double").alias("approx_payers")
     )
@@ -252,7 +243,7 @@ def approx_distinct_payers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of amount per currency."""
-    p = payments(spark, folder)
+    p = payments(spark, folder, "currency", "amount")
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], 10000)
     return p.groupBy("currency").agg(F.count(F.lit(1)).alias("payments"), q.alias("_q")).select(
         "currency",
@@ -265,13 +256,13 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_payments_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Every ranking function over each user's payments by amount."""
-    p = payments(spark, folder).select("transaction_id", "user_id", "amount")
+    p = payments(spark, folder, "user_id", "amount").select("transaction_id", "user_id", "amount")
     return rank_family(p, ["user_id"], "amount", "transaction_id")
 
 
 def time_between_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Previous and next payment of the same user, and the gap between."""
-    p = payments(spark, folder).select("transaction_id", "user_id", "transaction_time", "amount")
+    p = payments(spark, folder, "user_id", "transaction_time", "amount").select("transaction_id", "user_id", "transaction_time", "amount")
     n = neighbours(
         p,
         ["user_id"],
@@ -294,7 +285,7 @@ def time_between_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def moving_spend_24h(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and count per user and currency over the 24 hours up to each payment."""
-    p = payments(spark, folder).select("transaction_id", "user_id", "currency", "amount", "transaction_time")
+    p = payments(spark, folder, "user_id", "currency", "amount", "transaction_time").select("transaction_id", "user_id", "currency", "amount", "transaction_time")
     m = moving_range_sum(
         p, ["user_id", "currency"], "transaction_time", 86_400, F.col("amount"), "spend_24h", "count_24h"
     )
@@ -310,7 +301,7 @@ def moving_spend_24h(spark: SparkSession, folder: str) -> DataFrame:
 def largest_payments_page(spark: SparkSession, folder: str) -> DataFrame:
     """Positions 101 to 150 of euro payments by amount, largest first."""
     page = (
-        payments(spark, folder)
+        payments(spark, folder, "currency", "user_id", "amount")
         .where(F.col("currency") == "EUR")
         .select("transaction_id", "user_id", "amount")
         .orderBy(F.col("amount").desc(), F.col("transaction_id").asc())
@@ -328,7 +319,7 @@ def largest_payments_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_merchants_per_currency(spark: SparkSession, folder: str) -> DataFrame:
     """The three merchants with the highest total per currency."""
-    p = match_merchants(payments(spark, folder), merchants(spark, folder), "inner")
+    p = match_merchants(payments(spark, folder, "merchant", "currency", "amount"), merchants(spark, folder), "inner")
     totals = p.groupBy("currency", "merchant_id", "merchant_name").agg(
         F.sum("amount").cast(MONEY).alias("total")
     )
@@ -342,7 +333,7 @@ def top_merchants_per_currency(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_currency_totals_map(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: a currency -> total map and overall counts."""
-    per_currency = payments(spark, folder).groupBy("user_id", "currency").agg(
+    per_currency = payments(spark, folder, "user_id", "currency", "amount").groupBy("user_id", "currency").agg(
         F.sum("amount").cast(MONEY).alias("total"), F.count(F.lit(1)).alias("n")
     )
     return (
@@ -363,7 +354,7 @@ def user_currency_totals_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_merchant_names(spark: SparkSession, folder: str) -> DataFrame:
     """String functions over each distinct raw merchant text."""
-    raw = payments(spark, folder).groupBy(F.col("merchant").alias("raw")).agg(
+    raw = payments(spark, folder, "merchant").groupBy(F.col("merchant").alias("raw")).agg(
         F.count(F.lit(1)).alias("payments")
     )
     trimmed = F.trim(F.col("raw"))
@@ -383,7 +374,7 @@ def normalize_merchant_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_time_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Date and time parts of each payment's time, in UTC."""
-    p = payments(spark, folder)
+    p = payments(spark, folder, "transaction_time", "record_timestamp")
     t = F.col("transaction_time")
     delay_micros = F.unix_micros("record_timestamp") - F.unix_micros("transaction_time")
     return p.select(
@@ -402,7 +393,7 @@ def payment_time_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_rounding(spark: SparkSession, folder: str) -> DataFrame:
     """Minor units, rounding modes, exact tax, logarithm and safe division."""
-    p = payments(spark, folder)
+    p = payments(spark, folder, "user_id", "currency", "amount")
     totals = p.groupBy("user_id", "currency").agg(F.sum("amount").alias("_user_total"))
     a = F.col("amount")
     return p.join(totals, ["user_id", "currency"]).select(
@@ -419,14 +410,14 @@ def amount_rounding(spark: SparkSession, folder: str) -> DataFrame:
 def users_in_events_or_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Set union of app users and payers."""
     events = read_table(spark, folder, "app_events").select("user_id")
-    payers = payments(spark, folder).select("user_id")
+    payers = payments(spark, folder, "user_id").select("user_id")
     return events.union(payers).distinct()
 
 
 def users_in_events_and_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Set intersection of app users and payers."""
     events = read_table(spark, folder, "app_events").select("user_id")
-    payers = payments(spark, folder).select("user_id")
+    payers = payments(spark, folder, "user_id").select("user_id")
     return events.intersect(payers)
 
 
@@ -443,7 +434,7 @@ def event_users_except_payers_bag(spark: SparkSession, folder: str) -> DataFrame
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("a"))
     )
-    paid = payments(spark, folder).groupBy("user_id").agg(F.count(F.lit(1)).alias("p"))
+    paid = payments(spark, folder, "user_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("p"))
     return (
         events.join(paid, "user_id", "left")
         .select("user_id", (F.col("a") - F.coalesce(F.col("p"), F.lit(0))).alias("remaining"))
@@ -453,7 +444,7 @@ def event_users_except_payers_bag(spark: SparkSession, folder: str) -> DataFrame
 
 def user_spend_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One profile row per paying user."""
-    p = payments(spark, folder)
+    p = payments(spark, folder, "user_id", "currency", "amount", "transaction_time", "record_timestamp")
     late = (F.unix_micros("record_timestamp") - F.unix_micros("transaction_time")) > 3_600_000_000
 
     def total_in(cur: str):
@@ -475,7 +466,7 @@ def user_spend_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction day: payments more than an hour late and the worst delay."""
-    p = payments(spark, folder)
+    p = payments(spark, folder, "transaction_time", "record_timestamp", "amount")
     delay = ((F.unix_micros("record_timestamp") - F.unix_micros("transaction_time")) / F.lit(1_000_000)).cast("long")
     d = p.select(F.to_date("transaction_time").alias("pay_date"), delay.alias("delay"), "amount")
     return d.groupBy("pay_date").agg(
@@ -607,7 +598,7 @@ def python_reduce_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Fold each user's payments with a Python combine function."""
     from rillet.operators.udfs import fold_per_key, payment_fold
 
-    p = payments(spark, folder).select("user_id", "amount", "transaction_time")
+    p = payments(spark, folder, "user_id", "amount", "transaction_time").select("user_id", "amount", "transaction_time")
     seeded = p.select(
         "user_id",
         F.lit(1).cast("bigint").alias("n"),

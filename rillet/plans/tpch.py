@@ -61,12 +61,10 @@ def sales_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     p = read_table(spark, folder, "part")
     fact = (
         li.join(o, F.col("l_orderkey") == F.col("o_orderkey"))
-        .join(c.select("c_custkey"), F.col("o_custkey") == F.col("c_custkey"))
-        .join(p.select("p_partkey"), F.col("l_partkey") == F.col("p_partkey"))
         .select(
             F.to_date("o_orderdate").alias("date_key"),
-            F.col("p_partkey").alias("part_key"),
-            F.col("c_custkey").alias("customer_key"),
+            F.col("l_partkey").alias("part_key"),
+            F.col("o_custkey").alias("customer_key"),
             (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"),
             F.col("l_quantity").alias("quantity"),
         )

@@ -18,6 +18,8 @@ Validation runs row by row before any shuffle, and only the typed columns
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,18 +119,15 @@ def rejected_positions(messages: DataFrame) -> DataFrame:
     )
 
 
-def payments_once(messages: DataFrame) -> DataFrame:
-    """Valid payments kept once per ``transaction_id``.
+def payments_once(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Valid payments kept once per ``transaction_id``, with ``fields`` beside
+    it (all by default).  Only these and the position cross the shuffle.
 
     The kept copy is the one at the lowest ``(partition, offset)``.  One
     aggregation both drops redelivered positions and producer retries; keys
     are transaction ids, which are spread evenly however hot a user is.
     """
-    keep = [c for c in PAYMENT_FIELDS if c != "transaction_id"] + [
-        "partition",
-        "offset",
-        "record_timestamp",
-    ]
+    keep = [c for c in fields or (*PAYMENT_FIELDS, "partition", "offset", "record_timestamp") if c != "transaction_id"]
     return (
         classify_messages(messages)
         .groupBy("transaction_id")

@@ -6,10 +6,11 @@ import datetime as dt
 import math
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.functions.names import merchant_key
-from rillet.plans import events, lineage, payments, text
+from rillet.plans import events, lakehouse, ledger, lineage, payments, text
 from rillet.session import scratch_path
 from rillet.sinks.files import write_rolling_files
 from rillet.sources.tables import read_table
@@ -119,10 +120,60 @@ def test_snapshot_reads_and_rollback(spark, small):
 
 def test_concurrent_writers_share_one_table(spark, small):
     from rillet.streaming.events import concurrent_stream_writers
-    from rillet.plans.payments import payments as valid_payments
+    from rillet.sources.messages import valid_positions
 
     got = concurrent_stream_writers(spark, small)
     counts = {r.source: r["count"] for r in got.groupBy("source").count().collect()}
     events = read_table(spark, small, "app_events").dropDuplicates(["event_id"]).count()
-    positions = valid_payments(spark, small).count()
-    assert counts["app"] == events and counts["payments"] >= positions
+    positions = valid_positions(read_table(spark, small, "payment_messages")).count()
+    assert counts["app"] == events and counts["payments"] == positions
+
+
+def test_profiles_equal_pandas(spark, odd):
+    got = {(r.table_name, r.column_name): r for r in lakehouse.profile_tables(spark, odd).collect()}
+    for table in ("app_events", "merchants"):
+        frame = read_table(spark, odd, table).toPandas()
+        for column in frame.columns:
+            r, values = got.pop((table, column)), frame[column].dropna()
+            assert (r.rows, r.nulls, r.distinct_values) == (len(frame), frame[column].isna().sum(), values.nunique())
+            if column.endswith("_id"):
+                assert (r.min_value, r.max_value) == (str(values.min()), str(values.max()))
+    assert not got
+
+
+# made-up changes of one account: inserted, updated, deleted
+CHANGES = [
+    (1, 7, 1, "+I", "ann", 5, dt.datetime(2026, 10, 1)), (2, 7, 2, "-U", "ann", 5, dt.datetime(2026, 10, 2)),
+    (3, 7, 2, "+U", "ann", 9, dt.datetime(2026, 10, 2)), (4, 7, 3, "-D", "ann", 9, dt.datetime(2026, 10, 3)),
+]
+
+
+def change_feed(spark, rows):
+    schema = "change_id BIGINT, account_id BIGINT, seq BIGINT, op STRING, holder STRING, balance INT, committed_at TIMESTAMP"
+    return spark.createDataFrame(rows, schema).withColumn("balance", F.col("balance").cast("decimal(14,2)")).withColumn(
+        "currency", F.lit("EUR"))
+
+
+def test_accounts_as_of_a_time(spark):
+    feed = change_feed(spark, CHANGES)
+    balances = [[int(r.balance) for r in ledger.materialize(feed, as_of).collect()]
+                for as_of in ("2026-09-30", "2026-10-01", "2026-10-02", "2026-10-03", None)]
+    assert balances == [[], [5], [9], [], []]
+
+
+def test_clashing_change_keys_are_refused(spark):
+    ledger.check_unique_change_keys(change_feed(spark, CHANGES))
+    with pytest.raises(ValueError):
+        ledger.check_unique_change_keys(change_feed(spark, [*CHANGES, (5, 7, 1, "+I", "bob", 5, dt.datetime(2026, 10, 1))]))
+
+
+def test_round_trip_drops_its_table_and_schema(spark, small):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    assert lakehouse.sql_table_round_trip(spark, small).count() == read_table(spark, small, "merchants").count() + 2
+    assert {d.name for d in spark.catalog.listDatabases()} == before
+
+
+def test_set_queries_shuffle_only_what_they_need(spark, small, capsys):
+    payments.users_in_events_or_payments(spark, small).explain()
+    plan = capsys.readouterr().out
+    assert "min_by" in plan and "record_timestamp" not in plan.split("partial_min_by")[1].split(")")[0]
