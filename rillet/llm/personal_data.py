@@ -86,7 +86,8 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of the exact patterns, in order of start and kind."""
     found = [(s, 0, e) for s, e in emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]  # zeros can be too many for int()
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:

@@ -22,7 +22,7 @@ from rillet.llm.licenses import SENTENCES, recognise_licenses
 from rillet.llm.mixing import fill_exactly, mix_sources, share_targets
 from rillet.llm.near_texts import near_duplicate_texts
 from rillet.llm.packing import pack_documents
-from rillet.llm.personal_data import find_personal_data, train_span_model
+from rillet.llm.personal_data import base_spans, find_personal_data, train_span_model
 from rillet.llm.sharding import differencing, shard_documents
 from rillet.llm.token_counts import LONG_WORD, Pieces, count_tokens, ranked_scores, word_tokens
 
@@ -288,6 +288,11 @@ def test_exact_spans_by_hand(spark, odd):
         assert [(s.start, s.end) for s in r.spans] == sorted((s.start, s.end) for s in r.spans)
 
 
+def test_addresses_with_long_runs_of_zeros():
+    text = "0" * 5000 + "1.2.3.255 1.2.3.256 0.0.0.0"  # made up
+    assert base_spans(text) == [(0, 1, 5009), (5020, 1, 5027)]
+
+
 def test_personal_data_query(spark, small):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     for r in queries.find_document_personal_data(spark, small).collect():
