@@ -9,6 +9,7 @@ shuffle, no Python.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rillet.llm.frames import fresh
 
-#: Known sentences by identifier, as licences and their notices word them.
+#: Known sentences by identifier, as licences and their notices word them.  Each is
+#: one sentence as ``sentence_end`` cuts them: a notice with a semicolon has two.
 SENTENCES: dict[str, str] = {
     "apache-licensed": "Licensed under the Apache License, Version 2.0",
     "apache-notice": 'Licensed under the Apache License, Version 2.0 (the "License")',
@@ -31,7 +33,10 @@ SENTENCES: dict[str, str] = {
     "gpl3-work": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": "This program is free software",
     "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "gpl2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "gpl2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "version2-later": "either version 2 of the License, or (at your option) any later version",
+    "version3-later": "either version 3 of the License, or (at your option) any later version",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
@@ -47,8 +52,8 @@ RULES: dict[str, tuple[tuple[str, ...], ...]] = {
     "Apache-2.0": (("apache-licensed",), ("apache-notice", "apache-compliance", "apache-copy")),
     "MIT": (("mit-released",), ("mit-licensed",), ("mit-grant", "mit-keep")),
     "GPL-3.0-only": (("gpl3-work",),),
-    "GPL-3.0-or-later": (("gpl-free", "gpl3-later"),),
-    "GPL-2.0-or-later": (("gpl-free", "gpl2-later"),),
+    "GPL-3.0-or-later": (("gpl-free", "gpl3-later"), ("gpl-free", "gpl-terms", "version3-later")),
+    "GPL-2.0-or-later": (("gpl-free", "gpl2-later"), ("gpl-free", "gpl-terms", "version2-later")),
     "BSD-3-Clause": (("bsd-grant", "bsd-source", "bsd-binary", "bsd-name"),),
     "BSD-2-Clause": (("bsd-grant", "bsd-source", "bsd-binary"),),
     "CC-BY-NC-4.0": (("cc-by-nc",),),
@@ -83,7 +88,9 @@ def normalised(sentence: str) -> str:
 
 
 def normalised_column(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), NOT_WORD, " "))
+    # Known sentences are ASCII; lower() would first build case tables of all of Unicode.
+    small = F.translate(sentence, string.ascii_uppercase, string.ascii_lowercase)
+    return F.trim(F.regexp_replace(small, NOT_WORD, " "))
 
 
 def recognise_licenses(

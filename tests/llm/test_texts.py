@@ -230,6 +230,25 @@ def test_licenses_follow_their_rules(spark):
     assert recognise_licenses(empty_documents(spark)).count() == 0
 
 
+def test_every_known_sentence_is_found_as_worded(spark):
+    rows = [(100 + i, f"{wording}.\n", "en", "a", 1) for i, wording in enumerate(SENTENCES.values())]
+    found = {r.doc_id: r.license_sentences for r in recognise_licenses(odd_documents(spark, rows)).collect()}
+    assert [found[100 + i] for i in range(len(SENTENCES))] == [[name] for name in SENTENCES]
+
+
+@pytest.mark.parametrize("stop", [";", ","])
+@pytest.mark.parametrize("version", [2, 3])
+def test_gpl_notices(spark, version, stop):
+    notice = f"""
+    # This program is free software; you can redistribute it and/or modify
+    # it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation{stop} either version {version} of the License, or
+    # (at your option) any later version.
+    """
+    docs = odd_documents(spark, [(100, notice, "en", "a", 1)]).where("doc_id = 100")
+    assert recognise_licenses(docs).first().licenses == [f"GPL-{version}.0-or-later"]
+
+
 # Languages
 
 
