@@ -37,6 +37,19 @@ SENTENCES: dict[str, str] = {
     "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     "version2-later": "either version 2 of the License, or (at your option) any later version",
     "version3-later": "either version 3 of the License, or (at your option) any later version",
+    "version21-later": "either version 2.1 of the License, or (at your option) any later version",
+    "lgpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "lgpl21-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl3-text": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below",
+    "agpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "agpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "unlicense-free": "This is free and unencumbered software released into the public domain",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
@@ -54,6 +67,15 @@ RULES: dict[str, tuple[tuple[str, ...], ...]] = {
     "GPL-3.0-only": (("gpl3-work",),),
     "GPL-3.0-or-later": (("gpl-free", "gpl3-later"), ("gpl-free", "gpl-terms", "version3-later")),
     "GPL-2.0-or-later": (("gpl-free", "gpl2-later"), ("gpl-free", "gpl-terms", "version2-later")),
+    "LGPL-2.1-or-later": (("lgpl21-later",), ("lgpl-terms", "version21-later")),
+    "LGPL-3.0-or-later": (("lgpl3-later",), ("lgpl-terms", "version3-later")),
+    "LGPL-3.0-only": (("lgpl3-text",),),
+    "AGPL-3.0-or-later": (("agpl3-later",), ("agpl-terms", "version3-later")),
+    "MPL-2.0": (("mpl-subject",),),
+    "ISC": (("isc-grant",), ("isc-grant-and",)),
+    "0BSD": (("0bsd-grant",),),
+    "Unlicense": (("unlicense-free",),),
+    "Zlib": (("zlib-grant",),),
     "BSD-3-Clause": (("bsd-grant", "bsd-source", "bsd-binary", "bsd-name"),),
     "BSD-2-Clause": (("bsd-grant", "bsd-source", "bsd-binary"),),
     "CC-BY-NC-4.0": (("cc-by-nc",),),
@@ -62,7 +84,58 @@ RULES: dict[str, tuple[tuple[str, ...], ...]] = {
     "CC0-1.0": (("cc0",),),
 }
 
+#: Names of licences as notices ("This project is licensed under ...") give them, in the form of ``plain_name``.
+NAMES: dict[str, tuple[str, ...]] = {
+    "MIT": ("mit", "expat"),
+    "Apache-2.0": ("apache 2", "apache software 2", "asl 2"),
+    "BSD-2-Clause": ("bsd 2 clause", "2 clause bsd", "simplified bsd"),
+    "BSD-3-Clause": ("bsd 3 clause", "3 clause bsd", "new bsd", "modified bsd"),
+    "0BSD": ("0bsd", "zero clause bsd", "bsd zero clause"),
+    "ISC": ("isc",),
+    "Unlicense": ("unlicense",),
+    "Zlib": ("zlib",),
+    "BSL-1.0": ("boost software 1", "boost 1", "bsl 1"),
+    "MPL-2.0": ("mozilla public 2", "mpl 2"),
+    "EPL-2.0": ("eclipse public 2", "epl 2"),
+    "CC0-1.0": ("cc0", "cc0 1", "cc0 1 universal", "creative commons zero 1 universal"),
+    **{
+        f"{short.upper()}-{number}{dot}-{end}": tuple(
+            f"{name} {number}{dot.replace('.', ' ').removesuffix(' 0')}{more}"
+            for name in (short, f"{long}general public", f"{long}gpl") for more in mores
+        )
+        for short, long, number, dot in (
+            ("gpl", "", 2, ".0"), ("gpl", "", 3, ".0"), ("lgpl", "lesser ", 2, ".1"), ("lgpl", "lesser ", 3, ".0"),
+            ("agpl", "affero ", 3, ".0"),
+        )
+        for end, mores in (
+            ("only", ("", " only")),
+            ("or-later", (" or later", " or any later", " or at your option any later")),
+        )
+    },
+    **{
+        f"CC-{short.upper().replace(' ', '-')}-{version}.0": tuple(
+            f"{name} {version}{place}"
+            for name in (f"cc {short}", f"creative commons {long}") for place in ("", " international", " unported")
+        )
+        for version in (3, 4)
+        for short, long in (
+            ("by", "attribution"), ("by sa", "attribution sharealike"), ("by nc", "attribution noncommercial"),
+            ("by nd", "attribution noderivatives"), ("by nc sa", "attribution noncommercial sharealike"),
+            ("by nc nd", "attribution noncommercial noderivatives"),
+        )
+    },
+}
+
 NOT_WORD = r"[^\p{L}\p{N}]+"
+#: How notices open that name their licence, as normalised words.
+NOTICE = (
+    r"(?:(?:(?:this|the|all) )?(?:source )?(?:project|software|file|work|program|library|code|package|repository"
+    r"|module|document|documentation|content|dataset|data|text|article|tool|app|application|plugin)"
+    r"(?: (?:in|of) this (?:project|repository|file|package))?(?: and the accompanying materials)? (?:is|are) )?"
+    r"(?:(?:free|open|source|also|made|and) ){0,3}(?:licensed|released|distributed|published|provided|available) under "
+)
+#: What may follow the name of the licence in a notice.
+NOTICE_REST = r"(?: the license)?(?: (?:see|http|https|which|found|as found|as described|a copy) .*)?$"
 
 
 def _ends(sentences: Mapping[str, str], words: slice) -> str:
@@ -72,12 +145,17 @@ def _ends(sentences: Mapping[str, str], words: slice) -> str:
 
 
 def sentence_end(sentences: Mapping[str, str]) -> str:
-    """Where sentences end: at stops before white space, at empty lines, and at a
-    line break next to the first or last words of a known sentence.  Any other
-    line break is white space inside a sentence."""
+    """Where sentences end: at stops before white space (but not in "v. 2.0"), at
+    empty lines, and at a line break next to the first or last words of a known
+    sentence or notice.  Any other line break is white space inside a sentence."""
+    notice = NOTICE.replace(" ", r"[^\p{L}\p{N}]{1,6}")
     return (
-        r"(?i)[.:;!?]+(?=\s|$)|\n\s*\n"
-        rf"|\n(?=[^\p{{L}}\p{{N}}\n]*(?:{_ends(sentences, slice(5))}))"
+        r"(?i)(?!(?<=\bv)\.\s\d)[.:;!?]+(?=\s|$)|\n\s*\n"
+        # A notice that names its licence starts a line, and ends one unless the name goes on.
+        rf"|(?<!\bnot)\n(?=[^\p{{L}}\p{{N}}\n]*{notice})"
+        r"|\n(?<=\bunder\b[^\n]{1,80}\b(?:licen[sc]e|later|only|clause|international|unlicense|mit|isc|[\p{L}-]*v?\d)[^\p{L}\p{N}\n]{0,4}\n)"
+        r"(?![^\p{L}\p{N}\n]*(?:licen[sc]e|v(?:ersion)?\b|v?\d|or|only|international|unported)\b)"
+        rf"|(?<!\bnot)\n(?=[^\p{{L}}\p{{N}}\n]*(?:{_ends(sentences, slice(5))}))"
         rf"|\n(?<=(?:{_ends(sentences, slice(-5, None))})[^\p{{L}}\p{{N}}\n]{{0,4}}\n)"
     )
 
@@ -93,6 +171,13 @@ def normalised_column(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(small, NOT_WORD, " "))
 
 
+def plain_name(notice: Column) -> Column:
+    """The licence name in a normalised notice without filling words: "apache 2", "gpl 3 or later"."""
+    name = F.regexp_replace(F.regexp_replace(notice, f"^{NOTICE}", ""), NOTICE_REST, "")
+    name = F.regexp_replace(name, r"\b(?:a|the|terms|of|gnu|version|licen[sc]e|v)\b|(?<=\d) 0\b|v(?=\d)", " ")
+    return F.trim(F.regexp_replace(name, " +", " "))
+
+
 def recognise_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
@@ -106,19 +191,31 @@ def recognise_licenses(
     rule whose identifiers follow one another there; a licence is left out
     where its sentences are only the start of a longer rule that matches.
     Text between known sentences does not matter, and a sentence must match
-    as a whole, whatever its case, punctuation and line breaks.
+    as a whole, whatever its case, punctuation and line breaks.  A notice such
+    as "This project is licensed under the MIT License" is known by the
+    licence it names; its identifier is that licence's with ``-notice``.
     Null and empty texts have two empty lists.  Repeated rows are treated
     alike, and columns of the two names are replaced.
     """
     known = F.create_map(
         *[F.lit(x) for name, wording in sentences.items() for x in (normalised(wording), f"<{name}>")]
     )
-    opening = rf"(?i)^[^\p{{L}}\p{{N}}]*(?:{_ends(sentences, slice(2))})"
+    names = F.create_map(
+        *[F.lit(x) for licence, forms in NAMES.items() for form in forms for x in (form, f"<{licence}-notice>")]
+    )
+    rules = {**{licence: () for licence in NAMES}, **rules}
+    rules = {licence: (*rule, *([(f"{licence}-notice",)] if licence in NAMES else [])) for licence, rule in rules.items()}
+    notice = NOTICE.replace(" ", NOT_WORD)
+    opening = rf"(?i)^[^\p{{L}}\p{{N}}]*(?:{_ends(sentences, slice(2))}|{notice})"
     found, order = fresh("found"), fresh("order")
+
+    def identifier(s: Column) -> Column:
+        return F.coalesce(known[s], F.when(s.rlike(f"^{NOTICE}"), names[plain_name(s)]))
+
     parts = F.split(F.coalesce(F.col(text), F.lit("")), sentence_end(sentences))
     # Only sentences that open like a known one are normalised and looked up.
     likely = F.filter(parts, lambda s: s.rlike(opening))
-    docs = docs.withColumn(found, F.array_compact(F.transform(likely, lambda s: known[normalised_column(s)])))
+    docs = docs.withColumn(found, F.array_compact(F.transform(F.transform(likely, normalised_column), identifier)))
     docs = docs.withColumn(order, F.array_join(found, ""))
 
     tagged = {

@@ -249,6 +249,23 @@ def test_gpl_notices(spark, version, stop):
     assert recognise_licenses(docs).first().licenses == [f"GPL-{version}.0-or-later"]
 
 
+def test_notices_name_their_licence(spark):
+    cases = {
+        "# Tool\nThis project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.": ["MIT"],
+        "This software is licensed under the Apache License 2.0\nand some more": ["Apache-2.0"],
+        "This file is distributed under the terms of the GNU General Public\nLicense v3.0 or later.": ["GPL-3.0-or-later"],
+        "Licensed under GPLv2": ["GPL-2.0-only"], "The code is released under the LGPL-2.1.": ["LGPL-2.1-only"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": ["MPL-2.0"],
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+        "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+        "This project is not\nlicensed under the MIT License.": [], "This project is licensed under our own terms.": [],
+    }
+    rows = [(100 + i, t, "en", "a", 1) for i, t in enumerate(cases)]
+    found = {r.doc_id: r.licenses for r in recognise_licenses(odd_documents(spark, rows)).collect()}
+    assert {t: found[100 + i] for i, t in enumerate(cases)} == cases
+
+
 # Languages
 
 
