@@ -29,8 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_duplicate_texts(docs, percent=80).where("kept").select(*COLUMNS)
+    """Keep one document of each group of near copies, also where ids repeat or are missing."""
+    # Written down, as row numbers could differ each time they are computed.
+    rows = written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered_documents")
+    return near_duplicate_texts(rows, percent=80, key="row").where("kept").select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
