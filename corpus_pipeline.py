@@ -23,8 +23,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in no recognisable language; a missing label is filled in."""
-    found = identify_languages(docs, train_language_model(docs)).where("accepted")
+    """Drop texts in no recognisable language; a missing label is filled in.
+
+    Where no text is labelled, languages cannot be told apart: every text with
+    a letter is kept, as ``und``.
+    """
+    model = train_language_model(docs)
+    kept = F.col("accepted") if model.languages else F.col("text").rlike(r"\p{L}")
+    found = identify_languages(docs, model).where(kept)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

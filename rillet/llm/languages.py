@@ -92,10 +92,13 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit(rows: Sequence[tuple[str, Sequence[int], Sequence[float]]], seed: int = 0, passes: int = 12) -> LanguageModel:
-    """Train on (language, buckets, shares) rows; a fifth of them calibrates the scores."""
+    """Train on (language, buckets, shares) rows; a fifth of them calibrates the scores.
+
+    Without rows the model has no languages, and every text is ``und`` to it.
+    """
     languages = tuple(sorted({r[0] for r in rows}))
     if not languages:
-        raise ValueError("language identification needs labelled texts")
+        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0, 0.0)
     random = np.random.default_rng(seed)
     order = random.permutation(len(rows))
     held = order[: len(rows) // 5]
@@ -184,9 +187,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     A text that is null or has no letter is ``und`` with score 0 and is not
     accepted.  Of the others, those are not accepted whose calibrated score
-    is below the model's ``least_score``.  Equal texts get equal results;
-    columns of the three names are replaced.
+    is below the model's ``least_score``.  A model without languages finds
+    every text ``und``.  Equal texts get equal results; columns of the three
+    names are replaced.
     """
+    if not model.languages:
+        unknown = {"lang_pred": F.lit("und"), "score": F.lit(0.0), "accepted": F.lit(False)}
+        return docs.withColumns(unknown)
     spark = docs.sparkSession
     python_ready(spark)
     shared = spark.sparkContext.broadcast(model)
