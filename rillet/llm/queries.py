@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.collocations import collocations
 from rillet.llm.languages import identify_languages, train_language_model
 from rillet.llm.licenses import recognise_licenses
 from rillet.llm.mixing import mix_sources
@@ -18,13 +19,23 @@ from rillet.llm.near_vectors import near_duplicate_vectors
 from rillet.llm.packing import pack_documents
 from rillet.llm.personal_data import BASE_KINDS, find_personal_data, train_span_model
 from rillet.llm.sharding import shard_documents
+from rillet.llm.spelling import count_latin_words, spelling_variants
 from rillet.llm.token_counts import count_tokens, ranked_scores
 from rillet.llm.top_k import top_inner_products
+from rillet.llm.url_filter import Rule, count_words, judge_urls
 from rillet.llm.vectors import usable
 from rillet.sources.tables import read_table
 
 #: Weights dealt to the sources in code-point order, again and again.
 SOURCE_WEIGHTS = (5, 2, 1)
+#: House rules that come before the URL model.
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def tokenizer_file(name: str) -> str:
@@ -112,3 +123,24 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by house rules and else by the words of its URL."""
+    pages = read_table(spark, folder, "pages")
+    found = judge_urls(pages.select("page_id", "url"), count_words(pages), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict", "score", "host_words")
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language that most exceed chance, among those with 100 occurrences."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spelling variants among the words of all documents.
+
+    One of 199 words loses a letter first, so that known variants are among them.
+    """
+    words = count_latin_words(read_table(spark, folder, "documents"), letters=6, least=5, one_in=199)
+    return spelling_variants(words, times=5)
