@@ -7,7 +7,7 @@ instead of all pairs.  Connected components of those links give the groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +62,97 @@ def comparison_blocks(entries: DataFrame, most_rows: int, most_weight: int) -> D
     )
 
 
+def leader_blocks(led: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Blocks in which every leader meets all of its members, each of them once.
+
+    ``led`` has ``leader``, ``member`` and ``weight``, a leader among its own
+    members, and ``sizes`` the number of ``parts`` that a leader's members are
+    dealt to.  Returns what ``comparison_blocks`` does.
+    """
+    dealt = join_dealt(led, sizes, ["leader"])
+    own = F.pmod(F.xxhash64("member", "leader"), F.col("parts"))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    parts = F.when(F.col("member") == F.col("leader"), everywhere).otherwise(F.array(own))
+    met = dealt.select("member", "leader", F.explode(parts).alias("part"))
+    return met.select(
+        "member", F.lit(0).cast("long").alias("side"), F.lit(False).alias("crossed"),
+        F.xxhash64("leader", "part").alias("block"),
+    )
+
+
+def blocks_apart(entries: DataFrame, groups: DataFrame, most_rows: int, most_weight: int) -> DataFrame:
+    """Blocks in which members of a bucket meet that no links connect yet.
+
+    ``groups`` has each linked ``node`` and its ``component``.  The largest
+    connected set of a bucket meets all others, but not itself; a bucket
+    that is all connected is left out.  Returns what ``comparison_blocks`` does.
+    """
+    known = groups.select(F.col("node").alias("member"), "component")
+    entries = join_dealt(entries, known, ["member"], "left").withColumn("group", F.coalesce("component", "member"))
+    sets = entries.groupBy("bucket", "group").agg(
+        F.count("*").alias("rows"), F.sum("weight").alias("total"), F.bit_xor(F.xxhash64("member")).alias("x")
+    )
+    largest = F.max(F.struct("rows", "total", "group")).alias("largest")
+    buckets = (
+        sets.groupBy("bucket")
+        .agg(F.count("*").alias("sets"), F.sum("rows").alias("rows"), F.sum("total").alias("total"), F.bit_xor("x").alias("x"), largest)
+        .where("sets > 1")
+        .groupBy("rows", "total", "x", "largest").agg(F.min("bucket").alias("bucket"))
+    )
+
+    def parts(rows, total):
+        return F.greatest(F.ceil(rows / most_rows), F.ceil(total / most_weight))
+
+    stats = buckets.select(
+        "bucket", F.col("largest.group").alias("main"),
+        parts(F.col("rows") - F.col("largest.rows"), F.col("total") - F.col("largest.total")).alias("few"),
+        parts(F.col("largest.rows"), F.col("largest.total")).alias("many"),
+    )
+    dealt = join_dealt(entries.select("member", "group", "bucket", F.col("bucket").alias("home")), stats, ["bucket"])
+    draw, apart = F.xxhash64("member", "home"), F.col("group") != F.col("main")
+    side = F.when(apart, F.pmod(draw, F.col("few"))).otherwise(F.col("few") + F.pmod(draw, F.col("many")))
+    others = F.sequence(F.lit(0).cast("long"), F.col("few") + F.when(apart, F.col("many")).otherwise(0) - 1)
+    met = dealt.select("member", "home", side.alias("side"), F.explode(others).alias("other"))
+    return met.select(
+        "member", "side", (F.col("side") != F.col("other")).alias("crossed"),
+        F.xxhash64("home", F.least("side", "other"), F.greatest("side", "other")).alias("block"),
+    )
+
+
+def connected(
+    entries: DataFrame, compare: Callable[[DataFrame], DataFrame], most_rows: int, most_weight: int
+) -> DataFrame:
+    """Components (as of ``components``) of all links between members of a bucket.
+
+    ``entries`` are those of ``comparison_blocks``; ``compare`` turns blocks
+    into links ``a``, ``b`` that hold together whatever is linked in a block.
+
+    Each bucket has a leader, and a leader meets the members of all its
+    buckets together, in parts of bounded size.  That settles every bucket
+    whose leader has one part.  Of larger ones, only members that are not
+    connected by then still have to meet.  So the work grows with the size of
+    a group of copies, not with its square.
+    """
+    first = F.min(F.struct(F.xxhash64("member"), "member"))["member"]
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("rows"), first.alias("leader")).where("rows > 1")
+    placed = join_dealt(entries, buckets.select("bucket", "leader"), ["bucket"])
+    led = cut(placed.select("leader", "member", "weight").distinct())
+    sizes = cut(
+        led.groupBy("leader").agg(
+            F.greatest(F.ceil(F.count("*") / most_rows), F.ceil(F.sum("weight") / most_weight)).alias("parts")
+        )
+    )
+    groups = cut(components(compare(leader_blocks(led, sizes))))
+    wide = sizes.where("parts > 1").select("leader")
+    if wide.isEmpty():
+        return groups
+    open_buckets = buckets.join(wide, "leader", "left_semi").select("bucket")
+    rest = cut(blocks_apart(join_dealt(entries, open_buckets, ["bucket"]), groups, most_rows, most_weight))
+    if rest.isEmpty():
+        return groups
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(compare(rest)))
+
+
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by their first column, one batch for each of its values."""
     held: list[pa.RecordBatch] = []

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.arrow import arrow_schema, as_batch
 from rillet.llm.frames import cut, fresh, python_ready, written
-from rillet.llm.linking import comparison_blocks, components, hold_together, join_dealt, runs
+from rillet.llm.linking import connected, hold_together, join_dealt, runs
 from rillet.llm.words import mix, shingle_sets
 
 #: Partial keys in each of the two collections.
@@ -130,7 +130,6 @@ def near_duplicate_texts(
     right = F.filter("keys", lambda k: k["place"] >= PARTIAL_KEYS)
     tables = F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(a, b))))
     entries = matched.select("member", "weight", F.explode(tables).alias("bucket"))
-    blocks = comparison_blocks(entries, BLOCK_TEXTS, BLOCK_SHINGLES)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in runs(batches):
@@ -144,9 +143,12 @@ def near_duplicate_texts(
                 yield as_batch(links, pairs)
 
     pairs = arrow_schema("a long, b long")
-    with_texts = blocks.join(plain, "member").select("block", "member", "side", "crossed", "text")
-    links = with_texts.repartition("block").sortWithinPartitions("block").mapInArrow(link, "a long, b long")
-    found = components(links)
+
+    def compare(blocks: DataFrame) -> DataFrame:
+        rows = blocks.join(plain, "member").select("block", "member", "side", "crossed", "text")
+        return rows.repartition("block").sortWithinPartitions("block").mapInArrow(link, "a long, b long")
+
+    found = connected(entries, compare, BLOCK_TEXTS, BLOCK_SHINGLES)
 
     classes = filled.groupBy("x", "y").agg(F.min("member").alias("first"))
     groups = classes.join(found, F.col("first") == F.col("node"), "left").select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rillet.llm.arrow import arrow_schema, as_batch
 from rillet.llm.frames import cut, fresh, python_ready
 from rillet.llm.lattice import shared_cells
-from rillet.llm.linking import comparison_blocks, components, hold_together, join_dealt, runs
+from rillet.llm.linking import comparison_blocks, connected, hold_together, join_dealt, runs
 from rillet.llm.vectors import as_matrix, usable, widest
 from rillet.llm.words import mix
 
@@ -129,8 +129,7 @@ def near_duplicate_vectors(
         return rows.repartition("block").sortWithinPartitions("block").mapInArrow(work, columns)
 
     pairs, counts = arrow_schema("a long, b long"), arrow_schema("member long, n long")
-    links = compare(comparison_blocks(entries, BLOCK_VECTORS, BLOCK_VECTORS), link, "a long, b long")
-    groups = cut(components(links))
+    groups = cut(connected(entries, lambda blocks: compare(blocks, link, "a long, b long"), BLOCK_VECTORS, BLOCK_VECTORS))
     within = groups.select(
         F.col("node").alias("member"), F.lit(1).cast("long").alias("weight"), F.col("component").alias("bucket")
     )
