@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from cases import empty_documents, odd_documents, prose
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
@@ -278,6 +279,26 @@ def test_languages_of_held_out_documents(spark, small):
     assert sum(r.accepted for r in rows) >= 0.98 * len(rows)
 
 
+def test_texts_of_an_unknown_language_are_rejected(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").where(F.col("text").rlike(r"\p{L}"))
+    for known in (["de", "es", "fr"], ["en", "es"], ["en"]):
+        model = train_language_model(docs.where(F.col("lang").isin(known)))
+        rows = identify_languages(docs, model).collect()
+        accepted = {k: [r.accepted for r in rows if (r.lang in known) == k] for k in (True, False)}
+        assert sum(accepted[True]) >= 0.98 * len(accepted[True])
+        assert sum(accepted[False]) <= 0.1 * len(accepted[False])
+
+
+def test_a_long_text_is_judged_in_parts(spark, monkeypatch):
+    docs = odd_documents(spark)
+    model = train_language_model(docs)
+    texts = pa.array([r.text for r in docs.collect()])
+    whole = model.judge(texts)
+    monkeypatch.setattr("rillet.llm.languages.SLICE_BYTES", 1000)
+    for a, b in zip(whole, model.judge(texts)):
+        assert np.allclose(a, b)
+
+
 def test_languages_of_odd_rows(spark):
     docs = odd_documents(spark)
     rows = identify_languages(docs, train_language_model(docs)).collect()
