@@ -120,7 +120,11 @@ def blocks_apart(entries: DataFrame, groups: DataFrame, most_rows: int, most_wei
 
 
 def connected(
-    entries: DataFrame, compare: Callable[[DataFrame], DataFrame], most_rows: int, most_weight: int
+    entries: DataFrame,
+    compare: Callable[[DataFrame], DataFrame],
+    most_rows: int,
+    most_weight: int,
+    split: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Components (as of ``components``) of all links between members of a bucket.
 
@@ -132,11 +136,16 @@ def connected(
     whose leader has one part.  Of larger ones, only members that are not
     connected by then still have to meet.  So the work grows with the size of
     a group of copies, not with its square.
+
+    A large bucket may also hold many members that are not linked at all.
+    ``split`` deals distinct ``member`` rows to finer buckets (as ``entries``)
+    in which every linked pair of them still shares one; only members that
+    share such a bucket then meet.
     """
     first = F.min(F.struct(F.xxhash64("member"), "member"))["member"]
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("rows"), first.alias("leader")).where("rows > 1")
-    placed = join_dealt(entries, buckets.select("bucket", "leader"), ["bucket"])
-    led = cut(placed.select("leader", "member", "weight").distinct())
+    placed = cut(join_dealt(entries, buckets.select("bucket", "leader"), ["bucket"]))
+    led = placed.select("leader", "member", "weight").distinct()
     sizes = cut(
         led.groupBy("leader").agg(
             F.greatest(F.ceil(F.count("*") / most_rows), F.ceil(F.sum("weight") / most_weight)).alias("parts")
@@ -146,8 +155,10 @@ def connected(
     wide = sizes.where("parts > 1").select("leader")
     if wide.isEmpty():
         return groups
-    open_buckets = buckets.join(wide, "leader", "left_semi").select("bucket")
-    rest = cut(blocks_apart(join_dealt(entries, open_buckets, ["bucket"]), groups, most_rows, most_weight))
+    unsettled = join_dealt(placed, wide, ["leader"]).select("bucket", "member", "weight")
+    if split:
+        unsettled = split(unsettled.select("member").distinct())
+    rest = cut(blocks_apart(unsettled, groups, most_rows, most_weight))
     if rest.isEmpty():
         return groups
     return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(compare(rest)))

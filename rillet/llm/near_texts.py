@@ -111,6 +111,12 @@ def near_duplicate_texts(
         for column in columns:
             yield sketches(column, hashes)
 
+    @F.arrow_udf("array<bigint>")
+    def shingled(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = [pa.ListArray.from_arrays(o.astype(np.int32), s.view(np.int64)) for _, _, s, o in shingle_sets(column)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("member"), F.col(text).alias("text"))
     sets = written(plain.select("member", sketched("text").alias(sketch)).select("member", f"{sketch}.*"), "sketches")
 
@@ -148,7 +154,18 @@ def near_duplicate_texts(
         rows = blocks.join(plain, "member").select("block", "member", "side", "crossed", "text")
         return rows.repartition("block").sortWithinPartitions("block").mapInArrow(link, "a long, b long")
 
-    found = connected(entries, compare, BLOCK_TEXTS, BLOCK_SHINGLES)
+    def by_rare_shingles(members: DataFrame) -> DataFrame:
+        """Similar texts share one of each one's rarest shingles: as many as it may lack of the other's, and one more."""
+        each = members.join(plain, "member").select("member", F.explode(shingled("text")).alias("bucket"))
+        often = each.groupBy("bucket").agg(F.count("*").alias("often"))
+        ordered = F.array_sort(F.collect_list(F.struct("often", "bucket")))
+        sets = join_dealt(each, often, ["bucket"]).groupBy("member").agg(ordered.alias("shingles"))
+        size = F.size("shingles")
+        rare = F.slice("shingles", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
+        kept = sets.select("member", size.cast("long").alias("weight"), F.explode(rare).alias("rare")).where("rare.often > 1")
+        return kept.select("member", "weight", F.col("rare.bucket").alias("bucket"))
+
+    found = connected(entries, compare, BLOCK_TEXTS, BLOCK_SHINGLES, by_rare_shingles)
 
     classes = filled.groupBy("x", "y").agg(F.min("member").alias("first"))
     groups = classes.join(found, F.col("first") == F.col("node"), "left").select(
