@@ -244,3 +244,23 @@ def lineage_dataset_arrays(spark: SparkSession, folder: str) -> DataFrame:
         F.aggregate("outputs", F.lit(0).cast("bigint"), lambda acc, x: acc + F.char_length(x)).alias("name_chars"),
     )
 
+
+def dataset_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """When each dataset was last written by a successful run, and whether its sources were written since."""
+    events = distinct_lineage_events(spark, folder)
+    done = events.where("event_type = 'COMPLETE'").groupBy("run_id").agg(F.max("event_time").alias("written"))
+
+    def datasets(column: str, name: str) -> DataFrame:
+        named = events.select("run_id", F.explode(column).alias(name)).where(F.col(name).isNotNull())
+        return named.join(done, "run_id").distinct()
+
+    outputs, inputs = datasets("outputs", "dataset"), datasets("inputs", "source").drop("written")
+    last = outputs.groupBy("dataset").agg(F.max("written").alias("last_written"))
+    edges = outputs.join(inputs, "run_id").select("dataset", "source").where("dataset != source").distinct()
+    newest = edges.join(last.withColumnRenamed("dataset", "source"), "source", "left").groupBy("dataset").agg(
+        F.count("*").alias("sources"), F.max("last_written").alias("newest_source")
+    )
+    return last.join(newest, "dataset", "left").select(
+        "dataset", "last_written", F.coalesce("sources", F.lit(0)).alias("sources"), "newest_source",
+        F.coalesce(F.col("newest_source") > F.col("last_written"), F.lit(False)).alias("stale"),
+    )

@@ -81,3 +81,16 @@ SELECT run_id, event_type, list_sort(list_distinct(COALESCE(inputs, []::VARCHAR[
        CAST(COALESCE(list_sum(list_transform(outputs, lambda x: length(x))), 0) AS BIGINT) AS name_chars
 FROM le
 """
+
+DATASET_FRESHNESS_SQL = """
+WITH le AS (SELECT DISTINCT * FROM lineage_events),
+done AS (SELECT run_id, max(event_time) AS t FROM le WHERE event_type = 'COMPLETE' GROUP BY run_id),
+o AS (SELECT DISTINCT run_id, d FROM (SELECT run_id, unnest(outputs) AS d FROM le) WHERE d IS NOT NULL),
+i AS (SELECT DISTINCT run_id, s FROM (SELECT run_id, unnest(inputs) AS s FROM le) WHERE s IS NOT NULL),
+w AS (SELECT d, max(t) AS last_written FROM o JOIN done USING (run_id) GROUP BY d),
+e AS (SELECT DISTINCT d, s FROM o JOIN done USING (run_id) JOIN i USING (run_id) WHERE d <> s)
+SELECT w.d AS dataset, any_value(w.last_written) AS last_written, count(e.s) AS sources,
+       max(ws.last_written) AS newest_source,
+       COALESCE(max(ws.last_written) > any_value(w.last_written), FALSE) AS stale
+FROM w LEFT JOIN e ON e.d = w.d LEFT JOIN w ws ON ws.d = e.s GROUP BY w.d
+"""

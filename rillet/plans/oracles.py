@@ -15,6 +15,8 @@ _MODULES = [
     "rillet.plans.events_sql",
     "rillet.plans.lineage_sql",
     "rillet.plans.ledger_sql",
+    "rillet.plans.history_sql",
+    "rillet.plans.affinity_sql",
     "rillet.plans.lakehouse_sql",
     "rillet.plans.tpch_sql",
 ]

@@ -19,15 +19,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.names import name_key, simple_lower, simple_upper
+from rillet.functions.payments import event_time, typed_payment, with_parsed
 from rillet.operators.joins import asof_join, bounded_broadcast
 from rillet.operators.ranking import exact_percentiles, rank_family
 from rillet.operators.running import moving_range_sum, neighbours
+from rillet.sinks.topics import as_records, read_records, write_records
 from rillet.sources.messages import (
+    PAYMENT_FIELDS,
     parse_messages,
     payments_once,
     valid_positions,
 )
-from rillet.session import ship_library
+from rillet.session import scratch_path, ship_library
 from rillet.sources.tables import read_table, spread
 
 MONEY = "decimal(20,2)"
@@ -635,3 +638,15 @@ def merchants_per_category_list(spark: SparkSession, folder: str) -> DataFrame:
             F.size("names").cast("bigint").alias("merchants"),
         )
     )
+
+
+def publish_clean_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid payments as new topic records, the user as key and the payment as JSON, read back from the topic.
+
+    Every transaction is published once, its texts as they were sent.
+    """
+    path = scratch_path(spark, "clean_payments")
+    write_records(as_records(payments(spark, folder, *PAYMENT_FIELDS), "user_id", PAYMENT_FIELDS), path)
+    read = with_parsed(read_records(spark, path), typed_payment(F.col("value")), "t")
+    time = event_time(F.col("t.time_text")).alias("transaction_time")
+    return read.select("key", "value", *[f"t.{c}" for c in PAYMENT_FIELDS[:-1]], time)

@@ -52,6 +52,41 @@ def tpch_revenue_by_nation(spark: SparkSession, folder: str, region: str = "ASIA
     )
 
 
+def tpch_large_orders(spark: SparkSession, folder: str, quantity: float = 300, rows: int = 100) -> DataFrame:
+    """The most expensive orders among those of more than ``quantity`` items, with their customers."""
+    sums = read_table(spark, folder, "lineitem").groupBy("l_orderkey").agg(F.sum("l_quantity").alias("quantity"))
+    large = sums.where(F.col("quantity") > quantity)
+    orders, customers = read_table(spark, folder, "orders"), read_table(spark, folder, "customer")
+    return (
+        orders.join(large, F.col("o_orderkey") == F.col("l_orderkey"))
+        .join(customers, F.col("o_custkey") == F.col("c_custkey"))
+        .orderBy(F.desc_nulls_last("o_totalprice"), F.asc_nulls_last("o_orderdate"), F.asc_nulls_last("o_orderkey"))
+        .limit(rows)
+        .select("c_name", "c_custkey", "o_orderkey", F.to_date("o_orderdate").alias("o_orderdate"), "o_totalprice", "quantity")
+    )
+
+
+def tpch_market_share(spark: SparkSession, folder: str, nation: str = "NATION_1", region: str = "AMERICA",
+                      part_type: str = "ECONOMY", years: tuple[int, int] = (1995, 1996)) -> DataFrame:
+    """A nation's share of what customers of a region pay for one type of part, by year."""
+    t = {n: read_table(spark, folder, n) for n in ("lineitem", "part", "supplier", "orders", "customer", "nation", "region")}
+    start, end = (F.lit(f"{y}-01-01").cast("timestamp_ntz") for y in (years[0], years[1] + 1))
+    here = t["nation"].join(t["region"].where(F.col("r_name") == region), F.col("n_regionkey") == F.col("r_regionkey"))
+    buyers = t["customer"].join(here, F.col("c_nationkey") == F.col("n_nationkey")).select("c_custkey")
+    sellers = t["supplier"].join(t["nation"], F.col("s_nationkey") == F.col("n_nationkey")).select("s_suppkey", "n_name")
+    sold = (
+        t["lineitem"]
+        .join(t["part"].where(F.col("p_type") == part_type), F.col("l_partkey") == F.col("p_partkey"))
+        .join(t["orders"].where((F.col("o_orderdate") >= start) & (F.col("o_orderdate") < end)), F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(buyers, F.col("o_custkey") == F.col("c_custkey"))
+        .join(sellers, F.col("l_suppkey") == F.col("s_suppkey"))
+        .select(F.year("o_orderdate").alias("o_year"), "n_name", (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("volume"))
+        .where("volume IS NOT NULL")
+    )
+    own = F.sum(F.when(F.col("n_name") == nation, F.col("volume")).otherwise(0.0))
+    return sold.groupBy("o_year").agg(F.try_divide(own, F.sum("volume")).alias("mkt_share"))
+
+
 def sales_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Sales fact with date, part and customer dimensions, registered as
     the views ``sales_fact``, ``date_dim``, ``part_dim`` and ``customer_dim``."""

@@ -28,3 +28,22 @@ FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey
 JOIN part ON l_partkey = p_partkey
 GROUP BY 1, 2, 3
 """
+
+TPCH_LARGE_ORDERS_SQL = """
+WITH large AS (SELECT l_orderkey, sum(l_quantity) AS quantity FROM lineitem GROUP BY 1 HAVING sum(l_quantity) > 300)
+SELECT c_name, c_custkey, o_orderkey, CAST(o_orderdate AS DATE) AS o_orderdate, o_totalprice, quantity
+FROM orders JOIN large ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+ORDER BY o_totalprice DESC NULLS LAST, orders.o_orderdate NULLS LAST, o_orderkey NULLS LAST LIMIT 100
+"""
+
+TPCH_MARKET_SHARE_SQL = """
+SELECT CAST(year(o_orderdate) AS INTEGER) AS o_year,
+       COALESCE(sum(v) FILTER (WHERE sn.n_name = 'NATION_1'), 0) / NULLIF(sum(v), 0) AS mkt_share
+FROM (SELECT *, l_extendedprice * (1 - l_discount) AS v FROM lineitem)
+JOIN part ON l_partkey = p_partkey JOIN supplier ON l_suppkey = s_suppkey JOIN orders ON l_orderkey = o_orderkey
+JOIN customer ON o_custkey = c_custkey
+JOIN nation cn ON c_nationkey = cn.n_nationkey JOIN region ON cn.n_regionkey = r_regionkey
+JOIN nation sn ON s_nationkey = sn.n_nationkey
+WHERE r_name = 'AMERICA' AND p_type = 'ECONOMY' AND v IS NOT NULL AND year(o_orderdate) IN (1995, 1996)
+GROUP BY 1
+"""
