@@ -80,15 +80,18 @@ def subword_sums(data: np.ndarray, offsets: np.ndarray, values, width: int) -> t
     for first, last, begin, stop, end in windows(offsets):
         base = int(begin[0])
         part = data[base : min(int(end[-1]), int(stop[-1]) + max(ORDERS) - 1)]
+        owner = np.repeat(np.arange(first, last), end - begin) if last - first > 1 else np.full(len(part), first)
         for order in ORDERS:
             held = np.maximum(0, np.minimum(stop, end - order + 1) - begin)
             some = np.flatnonzero(held)
             if len(some):
-                rows = np.repeat(first + some, held[some])
-                places = np.arange(len(rows)) + np.repeat(begin[some] - base - (np.cumsum(held[some]) - held[some]), held[some])
-                found = values(rows, subwords(part, order)[places])
-                # Each text is summed on its own, so equal texts get equal scores.
-                total[first + some] += np.add.reduceat(found, np.cumsum(held[some]) - held[some], axis=0, dtype=np.float64)
+                buckets = subwords(part, order)
+                found = values(owner[: len(buckets)], buckets)
+                # Each text is summed on its own, so equal texts get equal scores; what lies between is passed over.
+                spans = np.stack([begin[some] - base, begin[some] - base + held[some]], axis=1).ravel()
+                if spans[-1] == len(found):
+                    spans = spans[:-1]
+                total[first + some] += np.add.reduceat(found, spans, axis=0, dtype=np.float64)[::2]
             count[first:last] += held
     return total, count
 
