@@ -229,15 +229,8 @@ def sliding_event_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_redelivered_events(spark: SparkSession, folder: str) -> DataFrame:
-    """First delivery of each event id, with state bounded by the watermark."""
-    base = scratch_path(spark, "dedupe_events")
-    stream = (
-        read_table_stream(spark, folder, "app_events")
-        .withWatermark("event_ts", REPEAT_DELAY)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    run_until_done(stream.writeStream.format("parquet").option("path", f"{base}/out"), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    """One delivery of each event id, however far apart the others arrive."""
+    return load_app_events_table(spark, folder).drop("event_date")
 
 
 def checkout_then_pay_within_10min(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,16 +271,25 @@ APP_EVENT_COLUMNS = (
 )
 
 
+def new_events(batch: DataFrame, batch_id: int, writer: str, table: BatchPartitionedTable) -> DataFrame:
+    """The batch's events, each once, without those that other batches have stored.
+
+    Deliveries of an event are identical, so only the stored days that the
+    batch itself holds are looked at; no event is too late to be loaded.
+    """
+    batch = batch.dropDuplicates(["event_id"])
+    days = F.broadcast(batch.select("event_date").distinct())
+    others = (F.col("batch_id") != batch_id) | (F.col("writer") != writer)
+    stored = batch.sparkSession.table(table.name).where(others).join(days, "event_date").select("event_date", "event_id")
+    return batch.join(stored, ["event_date", "event_id"], "left_anti")
+
+
 def load_events(spark: SparkSession, folder: str, table: BatchPartitionedTable, checkpoint: str,
                 writer: str = "load_app_events", max_files_per_trigger: int | None = None) -> None:
     """Continuously load distinct app events into ``table``."""
-    stream = (
-        read_table_stream(spark, folder, "app_events", max_files_per_trigger)
-        .withWatermark("event_ts", REPEAT_DELAY)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .withColumn("event_date", F.to_date("event_ts"))
-    )
-    foreach_batch(stream, lambda b, i: table.write(b, writer, i), checkpoint)
+    stream = read_table_stream(spark, folder, "app_events", max_files_per_trigger)
+    stream = stream.withColumn("event_date", F.to_date("event_ts"))
+    foreach_batch(stream, lambda b, i: table.write(new_events(b, i, writer, table), writer, i), checkpoint)
 
 
 def app_events_table(spark: SparkSession, base: str, name: str | None = None) -> BatchPartitionedTable:

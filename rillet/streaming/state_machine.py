@@ -2,7 +2,8 @@
 
 Events land out of order, so a user's events wait in the state until the
 watermark has passed them; then no earlier event can come any more and the
-machine takes them in order of (event_ts, event_id).
+machine takes them in order of (event_ts, event_id).  Events that land after
+their turn are set aside before.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillet.plans.events import transition_table
 from rillet.session import scratch_path, ship_library
-from rillet.sources.tables import read_table, read_table_stream
+from rillet.sources.tables import read_table
+from rillet.streaming.events import EVENT_SCHEMA, split_late
 from rillet.streaming.runner import run_until_done
 
 VIOLATIONS = "user_id STRING, event_id BIGINT, state STRING, symbol STRING"
@@ -40,12 +42,14 @@ def stream_state_machine_violations(
     folder: str,
     max_files_per_trigger: int | None = None,
     base: str | None = None,
-    delay: str = "2 days",
+    delay_seconds: int = 2 * 86_400,
 ) -> DataFrame:
     """Every app event that breaks the session state machine, found as the events arrive.
 
-    Repeated events count once.  Events that land more than ``delay`` behind
-    the newest one come after their turn and are left out.  When the input
+    Repeated events count once.  Events that land more than ``delay_seconds``
+    behind the newest one before them come after their turn: they change no
+    state and go to an output of their own (:func:`too_late_events`), however
+    the input is cut into batches.  When the input
     ends, events still waiting are read from the state store and taken in one
     last step; the stored state keeps them, so a later run with the same
     ``base`` goes on as if there had been no end.
@@ -68,9 +72,10 @@ def stream_state_machine_violations(
             held.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
         yield broken
 
+    on_time, _ = split_late(spark, folder, delay_seconds, max_files_per_trigger, f"{base}/split")
     events = (
-        read_table_stream(spark, folder, "app_events", max_files_per_trigger)
-        .withWatermark("event_ts", delay)
+        spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(on_time)
+        .withWatermark("event_ts", f"{delay_seconds} seconds")
         .select("user_id", "event_id", "event_type", "event_ts", F.unix_micros("event_ts").alias("time"))
     )
     found = events.groupBy("user_id").applyInPandasWithState(
@@ -86,3 +91,8 @@ def stream_state_machine_violations(
     waiting = stored.select("key.user_id", "value.groupState.*").where(F.size("times") > 0)
     last = waiting.groupBy("user_id").applyInPandas(finish, VIOLATIONS)
     return spark.read.schema(VIOLATIONS).parquet(f"{base}/found").unionByName(last)
+
+
+def too_late_events(spark: SparkSession, base: str) -> DataFrame:
+    """The app events that a run with this ``base`` set aside, with ``behind_seconds``."""
+    return spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{base}/split/late").drop("late")

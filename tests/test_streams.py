@@ -23,7 +23,7 @@ from rillet.sources.tables import read_table
 from rillet.streaming import events as stream_events
 from rillet.streaming import payments as stream_payments
 from rillet.streaming import text as stream_text
-from rillet.streaming.state_machine import stream_state_machine_violations
+from rillet.streaming.state_machine import stream_state_machine_violations, too_late_events
 
 
 def landing(spark, source: str, table: str, order: list[str], parts: int) -> tuple[str, list]:
@@ -137,3 +137,37 @@ def test_running_maximum_equals_a_plain_scan(spark):
     prior = t0 + dt.timedelta(seconds=60)
     got = {r.id: r._prev_max for r in stream_events.behind_max(df, "arrived", "happened", F.lit(prior)).collect()}
     assert got == {i: max([prior, *(h for _, b, h in rows if b < a)]) for i, a, _ in rows}
+
+
+def late_pay(spark, tmp_path) -> str:
+    """Made-up events, one file each: a ``pay`` lands five days after its turn, and one event is delivered twice."""
+    rows = [
+        (1, "login", "2026-10-01 10:00:00", "2026-10-01 10:00:01"), (2, "view", "2026-10-01 10:01:00", "2026-10-01 10:01:01"),
+        (3, "view", "2026-10-06 10:00:00", "2026-10-06 10:00:01"), (4, "pay", "2026-10-01 10:02:00", "2026-10-06 10:00:02"),
+        (3, "view", "2026-10-06 10:00:00", "2026-10-06 10:00:03"),
+    ]
+    folder = str(tmp_path / "tables")
+    for event, kind, happened, landed in rows:
+        one = spark.createDataFrame([(event, "u", kind, happened, landed, None)], "event_id long, user_id string, event_type string, a string, b string, props string")
+        one = one.select("event_id", "user_id", "event_type", F.to_timestamp("a").alias("event_ts"), F.to_timestamp("b").alias("ingested_at"), "props")
+        one.coalesce(1).write.mode("append").parquet(f"{folder}/app_events.parquet")
+        time.sleep(0.01)
+    return folder
+
+
+def test_events_days_late_are_loaded_once(spark, tmp_path):
+    folder = late_pay(spark, tmp_path)
+    base = str(tmp_path / "load")
+    table = stream_events.app_events_table(spark, base)
+    stream_events.load_events(spark, folder, table, f"{base}/checkpoint", max_files_per_trigger=1)
+    assert sorted(r.event_id for r in table.read().collect()) == [1, 2, 3, 4]
+
+
+def test_too_late_events_change_no_state(spark, tmp_path, small):
+    folder = late_pay(spark, tmp_path)
+    read_table(spark, small, "state_transitions").write.parquet(f"{folder}/state_transitions.parquet")
+    for files in (None, 1):
+        base = str(tmp_path / f"machine{files}")
+        found = stream_state_machine_violations(spark, folder, files, base).collect()
+        assert [r.event_id for r in found] == []
+        assert [r.event_id for r in too_late_events(spark, base).collect()] == [4]
