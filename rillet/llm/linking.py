@@ -137,10 +137,10 @@ def connected(
     connected by then still have to meet.  So the work grows with the size of
     a group of copies, not with its square.
 
-    A large bucket may also hold many members that are not linked at all.
-    ``split`` deals distinct ``member`` rows to finer buckets (as ``entries``)
-    in which every linked pair of them still shares one; only members that
-    share such a bucket then meet.
+    A large bucket may still hold many members that are not linked at all.
+    ``split`` deals the distinct ``member`` rows of such buckets to finer ones
+    (as ``entries``) of which every linked pair still shares one; only members
+    that share such a bucket then meet.
     """
     first = F.min(F.struct(F.xxhash64("member"), "member"))["member"]
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("rows"), first.alias("leader")).where("rows > 1")
@@ -156,8 +156,17 @@ def connected(
     if wide.isEmpty():
         return groups
     unsettled = join_dealt(placed, wide, ["leader"]).select("bucket", "member", "weight")
+    known = groups.select(F.col("node").alias("member"), "component")
+    group = F.coalesce("component", "member")
+    apart = (
+        join_dealt(unsettled, known, ["member"], "left").groupBy("bucket")
+        .agg(F.count("*").alias("rows"), F.sum("weight").alias("total"), (F.min(group) != F.max(group)).alias("apart"))
+        .where("apart").select("bucket", ((F.col("rows") > most_rows) | (F.col("total") > most_weight)).alias("large"))
+    )
+    unsettled = cut(join_dealt(unsettled, apart, ["bucket"]))
     if split:
-        unsettled = split(unsettled.select("member").distinct())
+        large = unsettled.where("large").select("member").distinct()
+        unsettled = unsettled.where("not large").drop("large").unionByName(split(large))
     rest = cut(blocks_apart(unsettled, groups, most_rows, most_weight))
     if rest.isEmpty():
         return groups
