@@ -150,13 +150,18 @@ def near_duplicate_texts(
 
     pairs = arrow_schema("a long, b long")
 
+    compared: list[DataFrame] = []
+
     def compare(blocks: DataFrame) -> DataFrame:
-        rows = blocks.join(plain, "member").select("block", "member", "side", "crossed", "text")
+        if not compared:
+            # Most texts are compared with none; later blocks only hold members of the first ones.
+            compared.append(written(plain.join(blocks.select("member").distinct(), "member"), "compared_texts"))
+        rows = blocks.join(compared[0], "member").select("block", "member", "side", "crossed", "text")
         return rows.repartition("block").sortWithinPartitions("block").mapInArrow(link, "a long, b long")
 
     def by_rare_shingles(members: DataFrame) -> DataFrame:
         """Similar texts share one of each one's rarest shingles: as many as it may lack of the other's, and one more."""
-        each = members.join(plain, "member").select("member", F.explode(shingled("text")).alias("bucket"))
+        each = members.join(compared[0], "member").select("member", F.explode(shingled("text")).alias("bucket"))
         often = each.groupBy("bucket").agg(F.count("*").alias("often"))
         ordered = F.array_sort(F.collect_list(F.struct("often", "bucket")))
         sets = join_dealt(each, often, ["bucket"]).groupBy("member").agg(ordered.alias("shingles"))
