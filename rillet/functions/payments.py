@@ -141,3 +141,21 @@ def reject_reason(t: Column, value: Column, transaction_time: Column) -> Column:
         .when(~F.coalesce(t["currency"].isin(*CURRENCIES), F.lit(False)), F.lit("bad currency"))
         .when(transaction_time.isNull(), F.lit("bad transaction_time"))
     )
+
+
+def repaired_payment(value: Column) -> Column:
+    """The struct of :func:`typed_payment` with repairs whose meaning is clear.
+
+    An amount sent as a string of digits becomes that number, the currency
+    becomes upper case, and a time with ``T`` and ``Z`` gets the usual form.
+    """
+    t, text = typed_payment(value), value.cast("string")
+    quoted = string_field(sealed_json(text), t["parsed"], "amount")
+    exact = F.when(F.regexp_like(quoted, F.lit(r"^[0-9]+(\.[0-9]+)?$")), quoted.try_cast("decimal(38,18)"))
+    amount = F.when(exact == exact.try_cast("decimal(10,2)"), exact.try_cast("decimal(10,2)"))
+    time = F.regexp_replace(t["time_text"], r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})Z$", "$1 $2")
+    return F.struct(
+        t["parsed"].alias("parsed"), t["transaction_id"].alias("transaction_id"), t["user_id"].alias("user_id"),
+        F.coalesce(t["amount"], amount).alias("amount"), F.upper(t["currency"]).alias("currency"),
+        t["merchant"].alias("merchant"), time.alias("time_text"),
+    )

@@ -83,7 +83,7 @@ def edges(spark: SparkSession, folder: str) -> DataFrame:
     return edge_rows(read_table(spark, folder, "lineage_events")).select("source", "target").distinct()
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut(df: DataFrame) -> DataFrame:
     checkpoint_base(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -93,8 +93,8 @@ def reachable(edge_list: DataFrame, roots: DataFrame, downstream: bool = True) -
     depth; the roots have depth 0.  Stops when a step finds nothing new, so
     cycles end the search instead of prolonging it."""
     src, dst = ("source", "target") if downstream else ("target", "source")
-    e = _cut(edge_list.select(F.col(src).alias("_from"), F.col(dst).alias("_to")).distinct())
-    visited = _cut(roots.select("dataset").distinct().withColumn("depth", F.lit(0)))
+    e = cut(edge_list.select(F.col(src).alias("_from"), F.col(dst).alias("_to")).distinct())
+    visited = cut(roots.select("dataset").distinct().withColumn("depth", F.lit(0)))
     frontier = visited
     depth = 0
     while True:
@@ -106,10 +106,10 @@ def reachable(edge_list: DataFrame, roots: DataFrame, downstream: bool = True) -
             .join(visited, "dataset", "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        step = _cut(step)
+        step = cut(step)
         if step.isEmpty():
             return visited.select("dataset", F.col("depth").cast("int"))
-        visited = _cut(visited.unionByName(step))
+        visited = cut(visited.unionByName(step))
         frontier = step
 
 
@@ -131,17 +131,17 @@ def strongly_connected(edge_list: DataFrame) -> DataFrame:
     restricted to that colour.  Found components are removed and the rest
     is coloured again until no node is left.
     """
-    e = _cut(edge_list.select("source", "target").distinct())
-    nodes = _cut(
+    e = cut(edge_list.select("source", "target").distinct())
+    nodes = cut(
         e.select(F.col("source").alias("node")).union(e.select(F.col("target").alias("node"))).distinct()
     )
     found = None
     while not nodes.isEmpty():
-        live = _cut(
+        live = cut(
             e.join(nodes.withColumnRenamed("node", "source"), "source", "left_semi")
             .join(nodes.withColumnRenamed("node", "target"), "target", "left_semi")
         )
-        color = _cut(nodes.withColumn("color", F.col("node")))
+        color = cut(nodes.withColumn("color", F.col("node")))
         while True:
             incoming = (
                 live.join(color.withColumnRenamed("node", "source"), "source")
@@ -153,11 +153,11 @@ def strongly_connected(edge_list: DataFrame) -> DataFrame:
                 F.least("color", F.coalesce("in_color", "color")).alias("color"),
                 (F.coalesce(F.col("in_color") < F.col("color"), F.lit(False))).alias("changed"),
             )
-            updated = _cut(updated)
+            updated = cut(updated)
             color = updated.select("node", "color")
             if updated.where("changed").isEmpty():
                 break
-        members = _cut(color.where(F.col("node") == F.col("color")).select("node", F.col("color").alias("component")))
+        members = cut(color.where(F.col("node") == F.col("color")).select("node", F.col("color").alias("component")))
         frontier = members
         while True:
             step = (
@@ -171,13 +171,13 @@ def strongly_connected(edge_list: DataFrame) -> DataFrame:
                 .distinct()
                 .join(members.select("node"), "node", "left_anti")
             )
-            step = _cut(step)
+            step = cut(step)
             if step.isEmpty():
                 break
-            members = _cut(members.unionByName(step))
+            members = cut(members.unionByName(step))
             frontier = step
-        found = members if found is None else _cut(found.unionByName(members))
-        nodes = _cut(nodes.join(members.select("node"), "node", "left_anti"))
+        found = members if found is None else cut(found.unionByName(members))
+        nodes = cut(nodes.join(members.select("node"), "node", "left_anti"))
     spark = edge_list.sparkSession
     if found is None:
         return spark.createDataFrame([], "dataset STRING, component STRING")

@@ -17,6 +17,10 @@ _MODULES = [
     "rillet.plans.ledger_sql",
     "rillet.plans.history_sql",
     "rillet.plans.affinity_sql",
+    "rillet.plans.activity_sql",
+    "rillet.plans.job_graph_sql",
+    "rillet.plans.search_sql",
+    "rillet.plans.erasure_sql",
     "rillet.plans.lakehouse_sql",
     "rillet.plans.tpch_sql",
 ]

@@ -379,3 +379,34 @@ l AS (
 )
 SELECT * FROM l WHERE load = 2 OR pay_date NOT IN (SELECT pay_date FROM l WHERE load = 2)
 """
+
+PAYMENT_FRAUD_ALERTS_SQL = WITH_PAYMENTS + r""",
+ordered AS (
+  SELECT *, lag(transaction_id) OVER w AS test_transaction_id, lag(amount) OVER w AS test_amount,
+         lag(transaction_time) OVER w AS test_time
+  FROM p WINDOW w AS (PARTITION BY user_id ORDER BY transaction_time, transaction_id)
+)
+SELECT transaction_id, user_id, amount, transaction_time, test_transaction_id, test_amount
+FROM ordered WHERE amount > 100 AND test_amount < 5 AND transaction_time - test_time <= INTERVAL 1 HOUR
+"""
+
+REPAIR_REJECTED_PAYMENTS_SQL = "WITH " + VALID_PAYMENTS + r""",
+quoted AS (
+  SELECT *, CASE WHEN is_obj AND json_type(decode(value), '$.amount') = 'VARCHAR' THEN json_extract_string(decode(value), '$.amount') END AS digits
+  FROM checked_records
+),
+repaired AS (
+  SELECT part, off, record_timestamp, transaction_id, user_id, merchant, upper(currency) AS currency,
+    COALESCE(amount, CASE WHEN regexp_full_match(digits, '[0-9]+(\.[0-9]+)?') AND TRY_CAST(digits AS DECIMAL(38, 10)) = TRY_CAST(digits AS DECIMAL(10, 2))
+                          THEN TRY_CAST(digits AS DECIMAL(10, 2)) END) AS amount,
+    COALESCE(transaction_time, CASE WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                                    THEN CAST(try_strptime(time_text, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) END) AS transaction_time
+  FROM quoted
+)
+SELECT part AS "partition", off AS "offset", transaction_id, user_id, amount, currency, merchant, transaction_time, record_timestamp
+FROM repaired
+WHERE length(transaction_id) > 0 AND length(user_id) > 0 AND length(merchant) > 0 AND amount BETWEEN 1 AND 300
+  AND currency IN ('EUR', 'USD', 'GBP', 'JPY') AND transaction_time IS NOT NULL
+  AND transaction_id NOT IN (SELECT transaction_id FROM valid_positions)
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY part, off) = 1
+"""

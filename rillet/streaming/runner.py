@@ -63,6 +63,11 @@ class BatchStateTable:
             return empty
         return versions.where(F.col("batch") == latest).drop("batch")
 
+    def everything(self) -> DataFrame:
+        """The rows of all batches, for tables to which each batch adds its own."""
+        versions = self._versions()
+        return self.spark.createDataFrame([], self.schema) if versions is None else versions.drop("batch")
+
     def latest(self) -> DataFrame:
         """State after the newest batch written so far."""
         return self.before(2**62)
