@@ -179,26 +179,6 @@ def interval_pairs(left: DataFrame, right: DataFrame, key: str, left_time: str,
     return l2.join(r2, cond).drop(l2["_b"]).drop(r2["_b"])
 
 
-def checkout_pay_pairs(events: DataFrame) -> DataFrame:
-    """Each checkout paired with the same user's pays within ten minutes."""
-    c = events.where(F.col("event_type") == "checkout").select(
-        F.col("event_id").alias("checkout_id"), "user_id", F.col("event_ts").alias("c_ts")
-    )
-    p = events.where(F.col("event_type") == "pay").select(
-        F.col("event_id").alias("pay_id"), F.col("user_id").alias("p_user"), F.col("event_ts").alias("p_ts")
-    ).withColumnRenamed("p_user", "user_id")
-    pairs = interval_pairs(c, p, "user_id", "c_ts", "p_ts", FUNNEL_WINDOW_SECONDS)
-    return pairs.select(
-        "checkout_id",
-        "pay_id",
-        c["user_id"].alias("user_id"),
-        ((F.unix_micros("p_ts") - F.unix_micros("c_ts")) / F.lit(1_000_000)).cast("long").alias(
-            "seconds_between"
-        ),
-        "p_ts",
-    )
-
-
 def payment_funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily checkout-to-payment funnel."""
     e = distinct_events(spark, folder).select("event_id", "user_id", "event_type", "event_ts")
@@ -234,12 +214,6 @@ def payment_funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def checkout_then_pay_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch form of the checkout-then-pay interval join."""
-    e = distinct_events(spark, folder).select("event_id", "user_id", "event_type", "event_ts")
-    return checkout_pay_pairs(e).drop("p_ts")
-
-
 # ---------------------------------------------------------------- state machine
 
 def transition_table(transitions: DataFrame) -> dict[tuple[str, str], str]:

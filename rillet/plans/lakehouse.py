@@ -201,8 +201,8 @@ def _content(df: DataFrame) -> tuple:
     return (df.schema, *df.agg(F.count(F.lit(1)), F.sum(row)).first())
 
 
-#: Tables saved by ``catalog_table_scan``, by application.
-_SAVED: set[tuple[str, str]] = set()
+#: Table property that marks tables saved by ``catalog_table_scan``.
+SAVED_BY = "rillet.saved_by"
 
 
 def catalog_table_scan(spark: SparkSession, folder: str, namespace: str = "monitor") -> DataFrame:
@@ -211,16 +211,15 @@ def catalog_table_scan(spark: SparkSession, folder: str, namespace: str = "monit
     location = scratch_path(spark, "catalog")
     name = f"{namespace}.table_files"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}/{namespace}.db'")
-    made = (spark.sparkContext.applicationId, name)
     if spark.catalog.tableExists(name):
-        # Only this application's own entry is replaced; its files stay.
-        if made not in _SAVED:
-            raise ValueError(f"{name} exists and is not this application's; not replacing it")
+        # Only an entry that an earlier run has marked is replaced; its files stay.
+        if SAVED_BY not in {r.key for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}:
+            raise ValueError(f"{name} exists and was not saved by this job; not replacing it")
         spark.sql(f"DROP TABLE {name}")
     read_table(spark, folder, "table_files").write.option(
         "path", f"{location}/table_files"
     ).saveAsTable(name)
-    _SAVED.add(made)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SAVED_BY}' = 'catalog_table_scan')")
     reader = spark.newSession()
     qualified = reader.table(f"{namespace}.table_files")
     reader.catalog.setCurrentDatabase(namespace)

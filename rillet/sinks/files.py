@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Type of a change record for each change kind of a change log.
-CHANGE_TYPES = {"+I": "INSERT", "+U": "INSERT", "-U": "DELETE", "-D": "DELETE"}
 
 # Every value is quoted, the empty string as "".  NULL is written as this
 # control-character marker and read back as NULL, so NULL and "" stay apart.
@@ -34,11 +33,6 @@ def render_pairs(word: str, count: str):
     return F.concat(F.lit("("), F.col(word), F.lit(","), F.col(count).cast("string"), F.lit(")"))
 
 
-def write_text(df: DataFrame, column: str, path: str, mode: str = "error") -> None:
-    """One line per row of ``column`` in text part files under ``path``."""
-    df.select(F.col(column).alias("value")).write.mode(mode).text(path)
-
-
 def change_record(data_columns: list[str], op: str = "op"):
     """A change record ``{"data":[{...}],"type":"INSERT"|"DELETE"}``.
 

@@ -8,7 +8,6 @@ content; a producer retry repeats a payment under a new offset.
 * :func:`parse_messages` - every record as a typed row, bad ones included.
 * :func:`classify_messages` - every record with its reject reason.
 * :func:`valid_positions` - one row per valid position (the payments table).
-* :func:`rejected_positions` - one row per invalid position (quarantine).
 * :func:`payments_once` - valid payments once per ``transaction_id``, the
   copy at the lowest ``(partition, offset)``.  Most reports start here.
 
@@ -107,18 +106,6 @@ def valid_positions(messages: DataFrame) -> DataFrame:
     )
 
 
-def rejected_positions(messages: DataFrame) -> DataFrame:
-    """One row per invalid position with its raw bytes and the failed check."""
-    keep = ["key", "value", "record_timestamp", "reason"]
-    return (
-        classify_messages(messages)
-        .groupBy(*POSITION)
-        .agg(_first_where(keep, ["record_timestamp"], "reason IS NOT NULL").alias("p"))
-        .where(F.col("p").isNotNull())
-        .select(*POSITION, *[F.col(f"p.{c}").alias(c) for c in keep])
-    )
-
-
 def payments_once(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Valid payments kept once per ``transaction_id``, with ``fields`` beside
     it (all by default).  Only these and the position cross the shuffle.

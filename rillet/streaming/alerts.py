@@ -4,7 +4,8 @@ Whether a payment raises an alert depends only on the same user's payments of
 its own hour and the hour before.  Each micro-batch stores its payments and
 works out anew the hours it touches and those that follow; of every hour the newest
 version counts.  A payment therefore counts at its place in time however late
-it arrives, and a batch that is repeated after a failure changes nothing.
+it arrives, and a batch that is repeated after a failure changes nothing.  Copies of a
+transaction carry the same payment, so they lie in the same hour.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+
+from rillet.plans.lakehouse import catalog_table_scan
 from rillet.session import scratch_path
 from rillet.sinks.files import read_csv, write_csv
 from rillet.sources.tables import spread
@@ -46,3 +49,12 @@ def test_spread_leaves_well_split_inputs_alone(spark):
     many = spark.range(0, 1000, 1, parallelism * 2)
     assert spread(one).rdd.getNumPartitions() == parallelism
     assert spread(many).rdd.getNumPartitions() == parallelism * 2
+
+
+def test_only_marked_catalog_tables_are_replaced(spark, small):
+    assert catalog_table_scan(spark, small, "scan_twice").count() == catalog_table_scan(spark, small, "scan_twice").count() > 0
+    spark.sql(f"CREATE DATABASE scan_taken LOCATION '{scratch_path(spark, 'scan_taken')}'")
+    spark.sql("CREATE TABLE scan_taken.table_files (a INT) USING parquet")
+    with pytest.raises(ValueError):
+        catalog_table_scan(spark, small, "scan_taken")
+    assert spark.table("scan_taken.table_files").columns == ["a"]
