@@ -233,6 +233,24 @@ def dedupe_redelivered_events(spark: SparkSession, folder: str) -> DataFrame:
     return load_app_events_table(spark, folder).drop("event_date")
 
 
+def pays_after_checkouts(checkouts: DataFrame, pays: DataFrame) -> DataFrame:
+    """Pairs of a checkout (``checkout_id, c_user, c_ts``) and a pay
+    (``pay_id, p_user, p_ts``) of the same user up to ten minutes later.
+
+    They are joined by user and ten-minute slot, so a busy user's events are
+    compared with those of two slots only: a checkout counts in its own slot
+    and in the next, a pay in its own.
+    """
+    def slot(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / F.lit(600_000_000))
+
+    c = checkouts.select("*", F.explode(F.array(slot("c_ts"), slot("c_ts") + 1)).alias("c_slot"))
+    return c.join(
+        pays.withColumn("p_slot", slot("p_ts")),
+        F.expr("c_user = p_user AND c_slot = p_slot AND p_ts > c_ts AND p_ts <= c_ts + INTERVAL 10 MINUTES"),
+    )
+
+
 def checkout_then_pay_within_10min(spark: SparkSession, folder: str) -> DataFrame:
     """Stream-stream interval join of checkouts and pays of the same user.
 
@@ -250,11 +268,8 @@ def checkout_then_pay_within_10min(spark: SparkSession, folder: str) -> DataFram
             .select(F.col("event_id").alias(id_name), F.col("user_id").alias(user_name), F.col("event_ts").alias(ts_name))
         )
 
-    c = side("checkout", "checkout_id", "c_ts", "c_user")
-    p = side("pay", "pay_id", "p_ts", "p_user")
-    joined = c.join(
-        p,
-        F.expr("c_user = p_user AND p_ts > c_ts AND p_ts <= c_ts + INTERVAL 10 MINUTES"),
+    joined = pays_after_checkouts(
+        side("checkout", "checkout_id", "c_ts", "c_user"), side("pay", "pay_id", "p_ts", "p_user")
     ).select(
         "checkout_id",
         "pay_id",

@@ -113,6 +113,22 @@ def test_stream_sessions_keep_an_exact_gap_together(spark):
     }
 
 
+def test_pays_are_compared_with_checkouts_of_near_slots_only(spark):
+    """Made-up events of one busy user, some exactly ten minutes apart."""
+    checkouts, pays = [(i, 420 * i) for i in range(60)], [(i, 300 * i) for i in range(90)]
+
+    def side(events, name, prefix):
+        rows = spark.createDataFrame(events, f"{name} long, at long")
+        return rows.select(name, F.lit("busy").alias(f"{prefix}_user"), F.timestamp_seconds("at").alias(f"{prefix}_ts"))
+
+    found = stream_events.pays_after_checkouts(side(checkouts, "checkout_id", "c"), side(pays, "pay_id", "p"))
+    pairs = sorted(map(tuple, found.select("checkout_id", "pay_id").collect()))
+    assert pairs == [(c, p) for c, at in checkouts for p, then in pays if at < then <= at + 600]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    keys = next(line for line in plan.splitlines() if "Join" in line)
+    assert "c_slot" in keys.split("]")[0]
+
+
 def test_state_machine_stream_equals_batch_after_restart(spark, odd):
     folder, chunks = landing(spark, odd, "app_events", ["ingested_at", "event_id"], 3)
     read_table(spark, odd, "state_transitions").write.parquet(os.path.join(folder, "state_transitions.parquet"))
