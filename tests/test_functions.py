@@ -12,6 +12,7 @@ from rillet.functions.names import merchant_key, simple_lower, simple_upper
 from rillet.functions.tokens import tokens
 from rillet.session import ensure_settings
 from rillet.sources.messages import classify_messages, parse_messages, payments_once
+from rillet.sources.tables import read_table
 
 WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0        　"
 TEXT = st.text(alphabet=st.sampled_from(list(WHITESPACE) + list(string.ascii_letters + ",.-()'é") + ["́", "Ж"]),
@@ -81,6 +82,14 @@ def test_value_must_be_one_json_object(spark):
     assert [r.amount is None for r in rows[6:]] == [False, False, True, False, False]
 
 
+def test_code_of_the_checks_is_small_enough_to_be_compiled(spark, small):
+    """The JVM leaves methods of more than 8,000 bytes to its interpreter."""
+    records = classify_messages(read_table(spark, small, "payment_messages"))
+    code = records._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [code.apply(i)._3().maxMethodCodeSize() for i in range(code.length())]
+    assert sizes and max(sizes) < 8000
+
+
 def test_parse_keeps_every_record(spark):
     values = [GOOD, GOOD.replace("12.50", "12.505"), "[1]", None, "{bad"]
     rows = parse_messages(_messages(spark, values)).orderBy("offset").collect()
