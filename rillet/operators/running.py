@@ -9,7 +9,7 @@ hours, or blocks of lines of a file) whose ordering agrees with ``order``:
 2. a window over those summaries (one row per chunk, not per record) gives
    the totals of all earlier chunks,
 3. a window over ``(key, chunk)`` gives the running values inside the chunk,
-   which are added to the earlier chunks' totals.
+   to which the earlier chunks' totals are added.
 
 The result equals the plain window exactly, and no task holds more than one
 chunk of one key.
@@ -32,7 +32,8 @@ def running_totals(
     """Adds ``count_name`` (1..n per key in ``order``) and, for each entry
     of ``sums``, the running sum of that expression under its name.
 
-    ``chunk`` must not decrease along ``order`` within a key.
+    ``chunk`` must not decrease along the wanted order within a key;
+    ``order`` only has to put the rows of one chunk in order.
     """
     sums = sums or {}
     base = df.select("*", chunk.alias("_chunk"), *[e.alias(f"_v_{n}") for n, e in sums.items()])
@@ -52,16 +53,18 @@ def running_totals(
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    joined = base.join(prefix, keys + ["_chunk"], "inner")
-    out = joined.select(
+    # Numbered before the join, which takes the rows as the window has sorted them: a task sorts them once.
+    numbered = base.select(
         *df.columns,
-        (F.col("_p_cnt") + F.row_number().over(inside)).cast("bigint").alias(count_name),
-        *[
-            (F.coalesce(F.col(f"_p_{n}"), F.lit(0)) + F.sum(f"_v_{n}").over(inside)).alias(n)
-            for n in sums
-        ],
+        "_chunk",
+        F.row_number().over(inside).alias("_i_cnt"),
+        *[F.sum(f"_v_{n}").over(inside).alias(f"_i_{n}") for n in sums],
+    )
+    return numbered.join(prefix, keys + ["_chunk"], "inner").select(
+        *df.columns,
+        (F.col("_p_cnt") + F.col("_i_cnt")).cast("bigint").alias(count_name),
+        *[(F.coalesce(F.col(f"_p_{n}"), F.lit(0)) + F.col(f"_i_{n}")).alias(n) for n in sums],
     )
-    return out
 
 
 def neighbours(

@@ -78,7 +78,7 @@ def occurrences(lines: DataFrame) -> DataFrame:
         toks,
         ["word"],
         chunk=block,
-        order=[F.col("file_path"), F.col("line_no"), F.col("pos")],
+        order=[F.col("line_no"), F.col("pos")],
         count_name="count",
     )
 

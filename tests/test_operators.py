@@ -48,6 +48,19 @@ def test_running_totals_equal_plain_window(spark):
     assert rows(got, ["id", "n", "total"]) == rows(want, ["id", "n", "total"])
 
 
+def test_running_totals_sort_the_rows_once(spark):
+    """The join takes the rows as the window sorted them; the two other sorts are of the chunks' summaries."""
+    df = made_up_payments(spark)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(key, "-1")
+    try:
+        plan = running_totals(df, ["user"], F.to_date("ts"), [F.col("ts"), F.col("id")])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(key)
+    sorts = [line for line in plan.splitlines() if "- Sort [" in line]
+    assert len(sorts) == 3, plan
+
+
 def test_neighbours_equal_lag_and_lead(spark):
     df = made_up_payments(spark)
     got = neighbours(df, ["user"], F.to_date("ts"), [F.col("ts"), F.col("id")], ["id", "amount"])
