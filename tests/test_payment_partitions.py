@@ -44,3 +44,25 @@ def test_windows_count_every_payment(spark, small, by_partition):
     windows = payments.tumbling_payment_windows(spark, by_partition, max_files_per_trigger=1)
     assert rows(windows) == rows(payments.tumbling_payment_windows(spark, small))
     assert windows.agg(F.sum("payments")).first()[0] == payments.dedupe_payment_retries(spark, small).count()
+
+
+def counted(spark, frame_of, column: str):
+    """``frame_of`` with a count of the rows that its ``column`` is computed for."""
+    rows = spark.sparkContext.accumulator(0)
+
+    def see(value):
+        rows.add(1)
+        return value
+
+    def counting(*args):
+        df = frame_of(*args)
+        return df.withColumn(column, F.udf(see, df.schema[column].dataType)(column))
+
+    return counting, rows
+
+
+def test_ingest_checks_every_record_once(spark, small, monkeypatch):
+    counting, rows = counted(spark, payments.classify_messages, "currency")
+    monkeypatch.setattr(payments, "classify_messages", counting)
+    payments.ingest(spark, small)
+    assert rows.value == read_table(spark, small, "payment_messages").select("partition", "offset").distinct().count()
