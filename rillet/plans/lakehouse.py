@@ -183,13 +183,14 @@ def overwrite_payment_partitions(spark: SparkSession, folder: str) -> DataFrame:
         "amount",
         "currency",
         "record_timestamp",
-    )
+    ).persist()
     cut = F.lit("2026-10-20 00:00:00").cast("timestamp")
     path = scratch_path(spark, "payments_by_date")
     first = p.where(F.col("record_timestamp") < cut).drop("record_timestamp").withColumn("load", F.lit(1))
     second = p.where(F.col("record_timestamp") >= cut).drop("record_timestamp").withColumn("load", F.lit(2))
     first.write.partitionBy("pay_date").parquet(path)
     overwrite_partitions(second, path, ["pay_date"])
+    p.unpersist()
     return spark.read.parquet(path).select(
         "transaction_id", F.col("pay_date").cast("date"), "amount", "currency", F.col("load").cast("int")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rillet.plans import lakehouse
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 from rillet.streaming import payments
@@ -66,3 +67,11 @@ def test_ingest_checks_every_record_once(spark, small, monkeypatch):
     monkeypatch.setattr(payments, "classify_messages", counting)
     payments.ingest(spark, small)
     assert rows.value == read_table(spark, small, "payment_messages").select("partition", "offset").distinct().count()
+
+
+def test_two_loads_read_the_payments_once(spark, small, monkeypatch):
+    expected = lakehouse.payments_once(read_table(spark, small, "payment_messages")).count()
+    counting, rows = counted(spark, lakehouse.payments_once, "record_timestamp")
+    monkeypatch.setattr(lakehouse, "payments_once", counting)
+    lakehouse.overwrite_payment_partitions(spark, small)
+    assert rows.value == expected
