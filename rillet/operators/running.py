@@ -28,19 +28,24 @@ def running_totals(
     order: list[Column],
     sums: dict[str, Column] | None = None,
     count_name: str = "running_count",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Adds ``count_name`` (1..n per key in ``order``) and, for each entry
     of ``sums``, the running sum of that expression under its name.
 
     ``chunk`` must not decrease along the wanted order within a key;
-    ``order`` only has to put the rows of one chunk in order.
+    ``order`` only has to put the rows of one chunk in order.  The rows are
+    sorted in as many tasks as the session shuffles to, or in ``partitions``.
     """
     sums = sums or {}
     base = df.select("*", chunk.alias("_chunk"), *[e.alias(f"_v_{n}") for n, e in sums.items()])
-    per_chunk = base.groupBy(*keys, "_chunk").agg(
+    dealt = base.repartition(partitions, *keys, "_chunk") if partitions else base
+    per_chunk = dealt.groupBy(*keys, "_chunk").agg(
         F.count(F.lit(1)).alias("_c_cnt"),
         *[F.sum(f"_v_{n}").alias(f"_c_{n}") for n in sums],
     )
+    if partitions:
+        per_chunk = per_chunk.repartition(partitions, *keys)
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -54,7 +59,7 @@ def running_totals(
         Window.unboundedPreceding, 0
     )
     # Numbered before the join, which takes the rows as the window has sorted them: a task sorts them once.
-    numbered = base.select(
+    numbered = dealt.select(
         *df.columns,
         "_chunk",
         F.row_number().over(inside).alias("_i_cnt"),

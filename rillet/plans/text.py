@@ -12,6 +12,8 @@ adds the counts of earlier blocks (:func:`rillet.operators.running.running_total
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ from rillet.sources.text_files import read_text_files
 # Lines per block when numbering a word's occurrences; bounds the rows one
 # task orders for a single word.
 LINES_PER_BLOCK = 50_000
+# Characters of text whose tokens one task sorts; bounds its memory however large the input is.
+CHARS_PER_TASK = 4_000_000
 LINE_SCHEMA = "file_path STRING, line_no BIGINT, line STRING"
 
 
@@ -72,6 +76,9 @@ def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
 def occurrences(lines: DataFrame) -> DataFrame:
     """One row per token with ``count``: its occurrence number for the word
     in (file_path, line_no, position) order."""
+    tasks = math.ceil((lines.agg(F.sum(F.length("line"))).first()[0] or 0) / CHARS_PER_TASK)
+    if tasks > lines.rdd.getNumPartitions():
+        lines = lines.repartition(tasks)
     toks = explode_tokens(lines, keep=["file_path", "line_no"], with_position=True)
     block = F.struct(F.col("file_path"), F.floor(F.col("line_no") / LINES_PER_BLOCK))
     return running_totals(
@@ -80,6 +87,8 @@ def occurrences(lines: DataFrame) -> DataFrame:
         chunk=block,
         order=[F.col("line_no"), F.col("pos")],
         count_name="count",
+        # Fewer tasks than usual are left to Spark, which joins small partitions by itself.
+        partitions=tasks if tasks > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None,
     )
 
 

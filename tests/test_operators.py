@@ -19,6 +19,7 @@ from compare import norm
 from rillet.operators.joins import asof_join, bounded_broadcast
 from rillet.operators.ranking import exact_percentiles, rank_family
 from rillet.operators.running import moving_range_sum, neighbours, running_totals
+from rillet.plans import text
 from rillet.plans.events import interval_pairs, sessionize
 
 T0 = dt.datetime(2026, 10, 1)
@@ -179,3 +180,12 @@ def test_bounded_broadcast_checks_size(spark, capsys):
         assert "BroadcastHashJoin" not in capsys.readouterr().out
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_words_of_more_text_are_numbered_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(text, "CHARS_PER_TASK", 400)
+    lines = [(f"f{i % 7}", i // 7, f"hot w{i} hot") for i in range(400)]
+    found = text.occurrences(spark.createDataFrame(lines, text.LINE_SCHEMA))
+    numbered = found.select("word", "count", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r["count"] for r in numbered if r.word == "hot") == list(range(1, 801))
+    assert len({r.task for r in numbered}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
