@@ -209,19 +209,21 @@ def components(links: DataFrame) -> DataFrame:
     """Connected components of links ``a``, ``b`` (longs): ``node`` and the smallest
     node it is connected with, ``component``, for every node with a link.
 
-    Alternates two steps until nothing changes: every node hands its larger
+    Alternates two steps until only stars are left: every node hands its larger
     neighbours to its smallest neighbour, then its smaller ones.  Trees
     collapse to stars within a few rounds, each kept in the shared folder.
+    Links that are stars from the start take no round.
     """
     links = cut(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
     while True:
-        seen = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if seen == state:
+        # In a star, the larger nodes have one link each, and none links two others.
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            links.select("b", F.lit(0), F.lit(1))
+        )
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 AND up > 0").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select("b", "b").distinct()
             )
-        state = seen
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = join_dealt(both.where("b > a"), least, ["a"]).select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm.linking import connected
+from rillet.llm import linking
+from rillet.llm.linking import components, connected
 
 
 def by_distance(least, seen):
@@ -59,3 +60,13 @@ def test_work_grows_with_a_group_and_not_with_its_square(spark):
         assert {r.component for r in found.collect()} == {0}
         given.append(sum(seen))
     assert given[1] < 2.2 * given[0]
+
+
+def test_links_that_are_stars_take_no_round(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(linking, "cut", lambda df: kept.append(df) or df.localCheckpoint())
+    links = spark.createDataFrame([(5, 1), (1, 9), (7, 3), (9, 1), (4, 4)], "a long, b long")
+    assert {r.node: r.component for r in components(links).collect()} == {1: 1, 5: 1, 9: 1, 3: 3, 7: 3}
+    assert len(kept) == 1
+    chain = spark.createDataFrame([(n, n + 1) for n in range(1, 9)], "a long, b long")
+    assert {r.node: r.component for r in components(chain).collect()} == dict.fromkeys(range(1, 10), 1)
